@@ -4,11 +4,11 @@ Feed attributes arrive as `map<string, variant>`, which keeps names that
 differ only in case apart and tells the number 0 from the text "0". A JSON
 null is a variant holding null, not a SQL NULL; an absent name is SQL NULL.
 
-Every helper takes a value column `v` and its type column `t` (the variant
-type name from `schema_of_variant`, computed once per value by
-`with_types`). Computing the type once and reusing it keeps the generated
-code of a feed projection small: alias chains test each value's type several
-times.
+Each attribute is decoded once (`with_kinds`) into two plain columns: its
+JSON kind ('string', 'number', 'boolean', 'null', 'object', 'array', or
+NULL when absent) and its scalar text (the string itself, or the number or
+boolean as written). Every rule after that is a string expression, which
+keeps the generated code of a feed projection small enough to compile.
 """
 
 from __future__ import annotations
@@ -26,26 +26,12 @@ ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d
 # Decimal integer text accepted for counts.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
-TYPE_SUFFIX = "__t"
+KIND = "__k"
 
 
-def with_types(df: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Add each value as a column, then its variant type as `<name>__t`.
-
-    Two projections, so the type is computed once per value and later
-    expressions read plain columns.
-    """
-    staged = df.select("*", *[c.alias(n) for n, c in values.items()])
-    return staged.select("*", *[F.schema_of_variant(F.col(n)).alias(n + TYPE_SUFFIX) for n in values])
-
-
-def vt(name: str) -> tuple[Column, Column]:
-    return F.col(name), F.col(name + TYPE_SUFFIX)
-
-
-def json_type(v: Column, t: Column) -> Column:
-    """JSON type of a present value: string, number, boolean, null, object or array."""
-    return (F.when(v.isNull(), F.lit(None))
+def json_kind_of_type(t: Column) -> Column:
+    """JSON kind from a variant type name (`schema_of_variant`)."""
+    return (F.when(t.isNull(), F.lit(None).cast("string"))
             .when(t == "STRING", "string")
             .when(t.rlike(_NUMBER_TYPES), "number")
             .when(t == "BOOLEAN", "boolean")
@@ -55,81 +41,84 @@ def json_type(v: Column, t: Column) -> Column:
             .otherwise("string"))
 
 
-def is_number(t: Column) -> Column:
-    return F.coalesce(t.rlike(_NUMBER_TYPES), F.lit(False))
+def kind_and_text(v: Column) -> tuple[Column, Column]:
+    """(kind, text) of one variant value; both NULL when the value is absent."""
+    return json_kind_of_type(F.schema_of_variant(v)), F.try_variant_get(v, "$", "string")
 
 
-def is_string(t: Column) -> Column:
-    return F.coalesce(t == "STRING", F.lit(False))
+def with_kinds(df: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Decode each variant value into `<name>` (text) and `<name>__k` (kind) columns."""
+    staged = df.select("*", *[c.alias(f"_{n}_v") for n, c in values.items()])
+    cols = []
+    for n in values:
+        k, s = kind_and_text(F.col(f"_{n}_v"))
+        cols += [s.alias(n), k.alias(n + KIND)]
+    return staged.select(*[c for c in df.columns], *cols)
 
 
-def is_json_null(v: Column, t: Column) -> Column:
-    """True for an absent value or a JSON null."""
-    return v.isNull() | F.coalesce(t == "VOID", F.lit(False))
+def ks(name: str) -> tuple[Column, Column]:
+    """(kind, text) columns of a decoded attribute."""
+    return F.col(name + KIND), F.col(name)
 
 
-def v_string(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "string")
+def is_json_null(k: Column) -> Column:
+    """True for an absent value or a JSON null."""
+    return k.isNull() | (k == "null")
 
 
-def truthy(v: Column, t: Column) -> Column:
+def truthy(k: Column, s: Column) -> Column:
     """Truthiness as a Python `or` chain sees it.
 
     Falsy: absent, JSON null, the empty string, numeric zero and false. The
     text "0" is truthy.
     """
-    falsy = (v.isNull()
-             | (t == "VOID")
-             | ((t == "STRING") & (v_string(v) == ""))
-             | (t.rlike(_NUMBER_TYPES) & (F.try_variant_get(v, "$", "double") == 0.0))
-             | ((t == "BOOLEAN") & (~F.try_variant_get(v, "$", "boolean"))))
-    return ~F.coalesce(falsy, F.lit(False))
+    return (F.when(k.isNull() | (k == "null"), F.lit(False))
+            .when(k == "string", s != "")
+            .when(k == "number", F.coalesce(s.try_cast("double") != 0.0, F.lit(True)))
+            .when(k == "boolean", s == "true")
+            .otherwise(F.lit(True)))
 
 
 def first_of(names: list[str]) -> tuple[Column, Column]:
-    """`a or b or c` over typed columns: the first truthy value, else the last one's.
+    """`a or b or c` over decoded attributes: the first truthy value, else the last one's.
 
-    Returns the chosen (value, type) pair.
+    Returns the chosen (kind, text) pair.
     """
     idx = F.lit(len(names) - 1)
     for i in range(len(names) - 2, -1, -1):
-        v, t = vt(names[i])
-        idx = F.when(truthy(v, t), F.lit(i)).otherwise(idx)
-    value, typ = F.col(names[-1]), F.col(names[-1] + TYPE_SUFFIX)
+        idx = F.when(truthy(*ks(names[i])), F.lit(i)).otherwise(idx)
+    k, s = ks(names[-1])
     for i in range(len(names) - 1):
-        value = F.when(idx == i, F.col(names[i])).otherwise(value)
-        typ = F.when(idx == i, F.col(names[i] + TYPE_SUFFIX)).otherwise(typ)
-    return value, typ
+        ki, si = ks(names[i])
+        k = F.when(idx == i, ki).otherwise(k)
+        s = F.when(idx == i, si).otherwise(s)
+    return k, s
 
 
-def v_text(v: Column, t: Column) -> Column:
-    """A value as text: strings unchanged, numbers as integer text, JSON null as NULL."""
-    return (F.when(is_json_null(v, t), F.lit(None).cast("string"))
-            .when(is_string(t), v_string(v))
-            .when(is_number(t), F.try_variant_get(v, "$", "decimal(38,0)").cast("string"))
-            .otherwise(F.to_json(v)))
+def id_text(k: Column, s: Column) -> Column:
+    """Text of an id: strings unchanged, numbers as integer text, JSON null as NULL."""
+    return (F.when(is_json_null(k), F.lit(None).cast("string"))
+            .when(k == "number", s.try_cast("decimal(38,0)").cast("string"))
+            .otherwise(s))
 
 
-def v_plain_text(v: Column, t: Column) -> Column:
-    """A value as text with numbers written as JSON writes them."""
-    return (F.when(is_json_null(v, t), F.lit(None).cast("string"))
-            .when(is_string(t), v_string(v))
-            .otherwise(F.to_json(v)))
+def plain_text(k: Column, s: Column) -> Column:
+    """A value as text; JSON null as NULL."""
+    return F.when(is_json_null(k), F.lit(None).cast("string")).otherwise(s)
 
 
-def count_value(v: Column, t: Column) -> Column:
+def count_value(k: Column, s: Column) -> Column:
     """A count: numbers rounded half away from zero, integer text parsed; else NULL."""
-    num = F.round(F.try_variant_get(v, "$", "decimal(38,6)"), 0)
-    txt = v_string(v)
-    return (F.when(is_json_null(v, t), F.lit(None).cast("int"))
-            .when(is_number(t), num.try_cast("int"))
-            .when(is_string(t) & txt.rlike(INTEGER_TEXT), txt.try_cast("int")))
+    return (F.when(k == "number", F.round(s.try_cast("decimal(38,6)"), 0).try_cast("int"))
+            .when((k == "string") & s.rlike(INTEGER_TEXT), s.try_cast("int")))
 
 
-def timestamp_value(v: Column, t: Column) -> Column:
+def timestamp_value(k: Column, s: Column) -> Column:
     """An instant from ISO-8601 text with a zone, or from epoch milliseconds."""
-    txt = v_string(v)
-    millis = F.try_variant_get(v, "$", "decimal(38,3)")
-    return (F.when(is_json_null(v, t), F.lit(None).cast("timestamp"))
-            .when(is_string(t) & txt.rlike(ISO_INSTANT), F.try_to_timestamp(txt))
-            .when(is_number(t), F.timestamp_micros((millis * 1000).try_cast("bigint"))))
+    return (F.when((k == "string") & s.rlike(ISO_INSTANT), F.try_to_timestamp(s))
+            .when(k == "number", F.timestamp_micros((s.try_cast("decimal(38,3)") * 1000).try_cast("bigint"))))
+
+
+def json_type(v: Column) -> Column:
+    """JSON kind of a present variant value."""
+    return F.when(v.isNotNull(), json_kind_of_type(F.schema_of_variant(v)))

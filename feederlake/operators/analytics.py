@@ -166,6 +166,14 @@ def outage_kpis(outages: DataFrame) -> DataFrame:
         F.max("customers_affected").cast("int").alias("largest_outage"))
 
 
+def outage_kpis_from_enriched(enriched: DataFrame) -> DataFrame:
+    """The three indicators from an already enriched (active, distinct) set."""
+    return enriched.agg(
+        F.count("*").cast("long").alias("active_outages"),
+        _sum0("customers_affected").alias("customers_affected"),
+        F.max("customers_affected").cast("int").alias("largest_outage"))
+
+
 def outages_by_cause(outages: DataFrame) -> DataFrame:
     """Active outage count per cause (exact text, NULL its own group)."""
     return active(outages).groupBy("cause_category").agg(F.count("*").cast("long").alias("n"))
@@ -230,3 +238,106 @@ def eta_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
               F.percentile_approx("eta_minutes", [0.5, 0.9], accuracy).alias("q")))
     return g.select("cause_category", "n", F.col("q")[0].cast("int").alias("p50"),
                     F.col("q")[1].cast("int").alias("p90"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+# Each statement restates one query's result independently of the plans above.
+
+_ACTIVE_SQL = "(SELECT DISTINCT * FROM outages WHERE status = 'active')"
+_LATEST_FEEDERS_SQL = ("(SELECT * FROM feeders QUALIFY row_number() OVER "
+                       "(PARTITION BY feeder_id ORDER BY last_edited DESC) = 1)")
+_AS_OF_SQL = "TIMESTAMPTZ '2026-12-01 00:00:00+00'"
+
+OUTAGE_FEEDER_JOIN_SQL = f"""
+SELECT o.outage_id, o.status, o.cause_category, o.customers_affected, o.started_at, f.voltage_class
+FROM (SELECT DISTINCT * FROM outages) o JOIN {_LATEST_FEEDERS_SQL} f ON o.feeder_id = f.feeder_id
+"""
+
+CAUSE_SUMMARY_SQL = f"""
+SELECT o.cause_category, count(*)::BIGINT AS n,
+       coalesce(sum(o.customers_affected), 0)::BIGINT AS customers,
+       round_even(avg(o.customers_affected), 0)::BIGINT AS mean_customers,
+       count_if(o.customers_affected IS NULL)::BIGINT AS n_missing
+FROM {_ACTIVE_SQL} o WHERE o.feeder_id IN (SELECT feeder_id FROM feeders)
+GROUP BY o.cause_category
+"""
+
+VOLTAGE_EXPOSURE_SQL = f"""
+SELECT f.voltage_class, count(*)::BIGINT AS active_outages,
+       coalesce(sum(o.customers_affected), 0)::BIGINT AS customers_out
+FROM {_ACTIVE_SQL} o JOIN {_LATEST_FEEDERS_SQL} f ON o.feeder_id = f.feeder_id
+GROUP BY f.voltage_class
+"""
+
+SUBSTATION_ROLLUP_SQL = f"""
+SELECT f.substation_id, count(DISTINCT o.feeder_id)::BIGINT AS feeders_out, count(*)::BIGINT AS active_outages,
+       coalesce(sum(o.customers_affected), 0)::BIGINT AS customers_out
+FROM {_ACTIVE_SQL} o JOIN {_LATEST_FEEDERS_SQL} f ON o.feeder_id = f.feeder_id
+GROUP BY f.substation_id
+"""
+
+OUTAGE_KPIS_SQL = f"""
+SELECT count(*)::BIGINT AS active_outages, coalesce(sum(customers_affected), 0)::BIGINT AS customers_affected,
+       max(customers_affected)::INTEGER AS largest_outage
+FROM {_ACTIVE_SQL} o
+"""
+
+OUTAGES_BY_CAUSE_SQL = f"SELECT cause_category, count(*)::BIGINT AS n FROM {_ACTIVE_SQL} o GROUP BY cause_category"
+
+_ENRICH_SQL = f"""
+SELECT outage_id, cause_category, customers_affected, crew_notes,
+       CASE WHEN customers_affected >= 250 THEN 'High' WHEN customers_affected >= 50 THEN 'Medium'
+            ELSE 'Low' END AS severity,
+       floor((epoch_us(est_restoration) - epoch_us({_AS_OF_SQL}) + 30000000) / 60000000.0)::INTEGER AS eta_minutes
+FROM {_ACTIVE_SQL} o
+"""
+
+OUTAGE_ENRICH_SQL = f"""
+SELECT *, CASE WHEN eta_minutes < 0 THEN 1 ELSE 0 END AS overdue FROM ({_ENRICH_SQL}) e
+"""
+
+CREW_LIST_SQL = f"""
+SELECT row_number() OVER (ORDER BY customers_affected DESC NULLS LAST, outage_id)::INTEGER AS rank,
+       outage_id, customers_affected, cause_category, crew_notes, eta_minutes, overdue
+FROM ({OUTAGE_ENRICH_SQL}) e
+"""
+
+CREW_ROW_FORMAT_SQL = f"""
+SELECT outage_id, severity, overdue,
+       CASE WHEN overdue = 1 THEN '#A32D2D' WHEN severity = 'High' THEN '#D85A30'
+            WHEN severity = 'Medium' THEN '#BA7517' ELSE '#5F5E5A' END AS sev_color,
+       severity || CASE WHEN overdue = 1 THEN ' (overdue)' ELSE '' END AS sev_label,
+       coalesce(outage_id, '') || ' — ' || coalesce(cause_category, '') AS title,
+       coalesce(crew_notes, '') || chr(10) || 'Customers affected: ' || coalesce(customers_affected::VARCHAR, '')
+         || '   ' || 'ETA: ' || coalesce(eta_minutes::VARCHAR, '') || ' min' AS body
+FROM ({OUTAGE_ENRICH_SQL}) e
+"""
+
+STORM_HOT_FEEDERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY customers_out DESC, active_outages DESC, feeder_id)::INTEGER AS rank, *
+FROM (SELECT feeder_id, count(*)::BIGINT AS active_outages,
+             coalesce(sum(customers_affected), 0)::BIGINT AS customers_out
+      FROM {_ACTIVE_SQL} o WHERE feeder_id IS NOT NULL GROUP BY feeder_id) t
+ORDER BY rank LIMIT 10
+"""
+
+FEEDER_OUTAGE_COUNTS_SQL = f"""
+SELECT f.feeder_id, count(o.outage_id)::BIGINT AS outages, coalesce(count_if(o.status = 'active'), 0)::BIGINT AS active_outages,
+       coalesce(sum(o.customers_affected), 0)::BIGINT AS customer_interruptions, f.customers_served,
+       CASE WHEN f.customers_served IS NULL OR f.customers_served = 0 THEN NULL
+            ELSE coalesce(sum(o.customers_affected), 0) / f.customers_served END AS interruption_ratio
+FROM {_LATEST_FEEDERS_SQL} f LEFT JOIN (SELECT DISTINCT * FROM outages) o ON o.feeder_id = f.feeder_id
+GROUP BY f.feeder_id, f.customers_served
+"""
+
+AFFECTED_SERVICE_POINTS_SQL = f"""
+WITH hot AS (SELECT feeder_id, count(*)::BIGINT AS active_outages FROM {_ACTIVE_SQL} o
+             WHERE feeder_id IS NOT NULL GROUP BY feeder_id),
+sp AS (SELECT d.feeder_id, s.service_point_id, s.account_number
+       FROM devices d JOIN service_points s ON s.device_id = d.device_id)
+SELECT h.feeder_id, h.active_outages, count(DISTINCT sp.service_point_id)::BIGINT AS service_points,
+       count(DISTINCT sp.account_number)::BIGINT AS accounts
+FROM hot h LEFT JOIN sp ON sp.feeder_id = h.feeder_id
+GROUP BY h.feeder_id, h.active_outages
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feederlake.functions import json_values as jv
+from feederlake.sources import feeds
 from feederlake.schemas import geom_meta
 
 # Alias chains of the outage feed, tried left to right.
@@ -42,58 +43,56 @@ def _point_coords(g: Column) -> tuple[Column, Column, Column]:
     cx, cy = F.try_element_at(coords, F.lit(1)), F.try_element_at(coords, F.lit(2))
     ok = (F.coalesce(F.try_variant_get(g, "$.type", "string") == "Point", F.lit(False))
           & F.coalesce(F.size(coords) == 2, F.lit(False))
-          & jv.is_number(F.schema_of_variant(cx)) & jv.is_number(F.schema_of_variant(cy)))
+          & F.coalesce(jv.json_type(cx) == "number", F.lit(False))
+          & F.coalesce(jv.json_type(cy) == "number", F.lit(False)))
     return ok, F.try_variant_get(cx, "$", "double"), F.try_variant_get(cy, "$", "double")
 
 
-def _typed_attrs(features: DataFrame, names: list[str], keep: list[str]) -> tuple[DataFrame, dict[str, str]]:
-    """The feature rows with each attribute in `names` as a value and type column.
+def _decoded_attrs(features: DataFrame, fmt: str, names: list[str], keep: list[str],
+                   extra: dict[str, Column]) -> tuple[DataFrame, dict[str, str]]:
+    """Feature rows with each attribute in `names` decoded to kind and text columns.
 
     Attribute names may differ only in case, which Spark column names may not,
     so each gets a positional column name; the returned map translates.
+    `extra` adds further columns computed from the raw feature (geometry).
     """
-    a = F.col("attrs")
-    cols = {n: f"_a{i}" for i, n in enumerate(names)}
-    base = features.select(*keep, "attrs", "geometry")
-    return jv.with_types(base, {cols[n]: a.getItem(n) for n in names}).drop("attrs"), cols
+    cols = {n: f"a{i}" for i, n in enumerate(names)}
+    base = features.select(*keep, *[c.alias(n) for n, c in extra.items()], "f")
+    return jv.with_kinds(base, {cols[n]: feeds.attribute(fmt, n) for n in names}).drop("f"), cols
 
 
 def _outage_resolved(features: DataFrame) -> DataFrame:
     """Resolve every alias chain once; later steps read plain columns.
 
-    Staged in three projections: attribute values with their types, the
-    chosen alias per column, then the typed outage values.
+    Staged projections: attribute kinds and texts, the chosen alias per
+    column, then the typed outage values and the rejection tests.
     """
     names = sorted({n for chain in OUTAGE_ALIASES.values() for n in chain} | set(OUTAGE_SINGLE))
-    typed, cols = _typed_attrs(features, names, ["poll_id", "seq", "run_at"])
     ok, x, y = _point_coords(F.col("geometry"))
+    decoded, cols = _decoded_attrs(features, feeds.GEOJSON, names, ["poll_id", "seq", "run_at"],
+                                   {"_point_ok": ok, "x": F.when(ok, x), "y": F.when(ok, y)})
     picks = {}
     for col, chain in OUTAGE_ALIASES.items():
-        picks[col], picks[col + jv.TYPE_SUFFIX] = jv.first_of([cols[n] for n in chain])
+        picks[col + jv.KIND], picks[col] = jv.first_of([cols[n] for n in chain])
     for col in OUTAGE_SINGLE:
-        picks[col], picks[col + jv.TYPE_SUFFIX] = jv.vt(cols[col])
-    chosen = typed.select(
-        "poll_id", "seq", "run_at",
-        *[c.alias(n) for n, c in picks.items()],
-        F.when(ok, x).alias("x"), F.when(ok, y).alias("y"), ok.alias("_point_ok"))
-    st, st_t = jv.vt("status")
-    cnt, cnt_t = jv.vt("customers_affected")
-    started, started_t = jv.vt("started_at")
-    est, est_t = jv.vt("est_restoration")
+        picks[col + jv.KIND], picks[col] = jv.ks(cols[col])
+    chosen = decoded.select("poll_id", "seq", "run_at", "x", "y", "_point_ok",
+                            *[c.alias(n) for n, c in picks.items()])
+    st_k, st = jv.ks("status")
     values = chosen.select(
         "poll_id", "seq", "run_at",
-        jv.v_text(*jv.vt("outage_id")).alias("outage_id"),
-        jv.v_plain_text(*jv.vt("feeder_id")).alias("feeder_id"),
-        F.when(jv.truthy(st, st_t), F.lower(jv.v_plain_text(st, st_t))).otherwise(F.lit("active")).alias("status"),
-        jv.v_plain_text(*jv.vt("cause_category")).alias("cause_category"),
-        jv.v_plain_text(*jv.vt("crew_notes")).alias("crew_notes"),
-        jv.timestamp_value(started, started_t).alias("started_at"),
-        jv.timestamp_value(est, est_t).alias("est_restoration"),
-        jv.count_value(cnt, cnt_t).alias("customers_affected"),
+        jv.id_text(*jv.ks("outage_id")).alias("outage_id"),
+        jv.plain_text(*jv.ks("feeder_id")).alias("feeder_id"),
+        F.when(jv.truthy(st_k, st), F.lower(st)).otherwise(F.lit("active")).alias("status"),
+        jv.plain_text(*jv.ks("cause_category")).alias("cause_category"),
+        jv.plain_text(*jv.ks("crew_notes")).alias("crew_notes"),
+        jv.timestamp_value(*jv.ks("started_at")).alias("started_at"),
+        jv.timestamp_value(*jv.ks("est_restoration")).alias("est_restoration"),
+        jv.count_value(*jv.ks("customers_affected")).alias("customers_affected"),
         "x", "y", "_point_ok",
-        jv.is_json_null(cnt, cnt_t).alias("_count_null"),
-        jv.is_json_null(started, started_t).alias("_started_null"),
-        jv.is_json_null(est, est_t).alias("_est_null"))
+        jv.is_json_null(F.col("customers_affected" + jv.KIND)).alias("_count_null"),
+        jv.is_json_null(F.col("started_at" + jv.KIND)).alias("_started_null"),
+        jv.is_json_null(F.col("est_restoration" + jv.KIND)).alias("_est_null"))
     return values.select(
         *NORMALIZED_OUTAGE_COLUMNS, "run_at",
         F.when(~F.col("_point_ok"), F.lit("no_geometry")).alias("_geom_problem"),
@@ -119,13 +118,25 @@ def outage_feed_triage(features: DataFrame) -> DataFrame:
     return _with_reason(_outage_resolved(features)).drop("_geom_problem", "_bad_count", "_bad_time")
 
 
+def split_rows(triaged: DataFrame, accepted: bool, cols: list[str]) -> DataFrame:
+    """Accepted (reason NULL) or rejected rows of a triaged frame.
+
+    Written as a generator over a one-element array rather than a filter: a
+    filter on `reason` would be pushed below the projections that compute it,
+    with every derived column inlined into the predicate, so each value would
+    be computed twice and the generated code would grow past the JVM limit.
+    """
+    keep = F.col("reason").isNull() if accepted else F.col("reason").isNotNull()
+    return triaged.select(F.inline(F.filter(F.array(F.struct(*cols)), lambda _: keep)))
+
+
 def accepted_outages(triaged: DataFrame, keep_run_at: bool = False) -> DataFrame:
     cols = NORMALIZED_OUTAGE_COLUMNS + (["run_at"] if keep_run_at else [])
-    return triaged.where(F.col("reason").isNull()).select(*cols)
+    return split_rows(triaged, True, cols)
 
 
 def rejected_outages(triaged: DataFrame) -> DataFrame:
-    return triaged.where(F.col("reason").isNotNull()).select("poll_id", "seq", "reason")
+    return split_rows(triaged, False, ["poll_id", "seq", "reason"])
 
 
 def outage_feed_normalize(features: DataFrame) -> DataFrame:
@@ -185,6 +196,12 @@ def esri_geometry_convert(features: DataFrame) -> DataFrame:
                            n_vert.alias("n_vertices"))
 
 
+def unsupported_geometry_polls(features: DataFrame) -> DataFrame:
+    """Polls holding a feature whose Esri geometry is none of point, paths or rings."""
+    geom_type, _, _ = esri_geometry_class(F.col("geometry"))
+    return features.where(geom_type == "error").select("poll_id").distinct()
+
+
 def feeder_feed_triage(features: DataFrame) -> DataFrame:
     """Resolved feeder features with a `reason` column, NULL for accepted rows.
 
@@ -192,20 +209,20 @@ def feeder_feed_triage(features: DataFrame) -> DataFrame:
     a sync of such a poll fails.
     """
     names = sorted({n for chain in FEEDER_ALIASES.values() for n in chain})
-    typed, cols = _typed_attrs(features, names, ["poll_id", "seq", "run_at"])
     geom_type, _, _ = esri_geometry_class(F.col("geometry"))
+    decoded, cols = _decoded_attrs(features, feeds.ESRI, names, ["poll_id", "seq", "run_at"],
+                                   {"geom_type": geom_type, "geom": esri_single_path(F.col("geometry"))})
     picks = {}
     for col, chain in FEEDER_ALIASES.items():
-        picks[col], picks[col + jv.TYPE_SUFFIX] = jv.first_of([cols[n] for n in chain])
-    chosen = typed.select("poll_id", "seq", "run_at", *[c.alias(n) for n, c in picks.items()],
-                          geom_type.alias("geom_type"), esri_single_path(F.col("geometry")).alias("geom"))
-    served, served_t = jv.vt("customers_served")
+        picks[col + jv.KIND], picks[col] = jv.first_of([cols[n] for n in chain])
+    chosen = decoded.select("poll_id", "seq", "run_at", "geom_type", "geom",
+                            *[c.alias(n) for n, c in picks.items()])
     resolved = chosen.select(
         "poll_id", "seq", "run_at",
-        jv.v_text(*jv.vt("feeder_id")).alias("feeder_id"),
-        *[jv.v_plain_text(*jv.vt(c)).alias(c) for c in ("substation_id", "voltage_class", "phase")],
-        jv.count_value(served, served_t).alias("customers_served"),
-        jv.is_json_null(served, served_t).alias("_served_null"),
+        jv.id_text(*jv.ks("feeder_id")).alias("feeder_id"),
+        *[jv.plain_text(*jv.ks(c)).alias(c) for c in ("substation_id", "voltage_class", "phase")],
+        jv.count_value(*jv.ks("customers_served")).alias("customers_served"),
+        jv.is_json_null(F.col("customers_served" + jv.KIND)).alias("_served_null"),
         "geom_type", "geom")
     bad_polls = resolved.where(F.col("geom_type") == "error").select("poll_id").distinct()
     reason = (F.when(F.col("feeder_id").isNull() | (F.col("feeder_id") == ""), F.lit("no_id"))
@@ -223,11 +240,12 @@ NORMALIZED_FEEDER_COLUMNS = ["poll_id", "seq", "feeder_id", "substation_id", "vo
 
 def accepted_feeders(triaged: DataFrame, keep_run_at: bool = False) -> DataFrame:
     cols = NORMALIZED_FEEDER_COLUMNS + (["run_at"] if keep_run_at else [])
-    return triaged.where(F.col("reason").isNull()).select(*cols)
+    return split_rows(triaged, True, cols).withColumn(
+        "geom", F.col("geom").alias("geom", metadata=geom_meta("LineString")))
 
 
 def rejected_feeders(triaged: DataFrame) -> DataFrame:
-    return triaged.where(F.col("reason").isNotNull()).select("poll_id", "seq", "reason")
+    return split_rows(triaged, False, ["poll_id", "seq", "reason"])
 
 
 def feeder_feed_normalize(features: DataFrame) -> DataFrame:

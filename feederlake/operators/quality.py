@@ -17,6 +17,7 @@ from feederlake import schemas
 from feederlake.functions import json_values as jv
 from feederlake.functions.geometry import coordinate_in_range, line_bounds
 from feederlake.schemas import FEEDER_BANDS, OUTAGE_BANDS, PUBLIC_GRID
+from feederlake.sources import feeds
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -114,11 +115,10 @@ FEEDER_FEED_EXPECTED = ["feeder_id", "substation_id", "voltage_class", "phase",
 FEEDER_FEED_FALLBACK = [c.upper() for c in FEEDER_FEED_EXPECTED]
 
 
-def feed_drift(features: DataFrame, expected: list[str], fallback: list[str]) -> DataFrame:
+def feed_drift(features: DataFrame, fmt: str, expected: list[str], fallback: list[str]) -> DataFrame:
     """(field, json_type, role, n) over the attribute objects of a feed's features."""
-    seen = (features.select(F.explode(F.col("attrs")).alias("field", "v"))
-            .select("field", "v", F.schema_of_variant(F.col("v")).alias("t"))
-            .select("field", jv.json_type(F.col("v"), F.col("t")).alias("json_type"))
+    seen = (features.select(F.explode(feeds.attributes_map(fmt)).alias("field", "v"))
+            .select("field", jv.json_type(F.col("v")).alias("json_type"))
             .groupBy("field", "json_type").agg(F.count("*").cast("long").alias("n")))
     spark = features.sparkSession
     exp = spark.createDataFrame([(f,) for f in expected], "field string")
@@ -137,8 +137,14 @@ def _off_grid(v: Column, grid: float) -> Column:
     return F.abs(v - F.rint(v / F.lit(grid)) * F.lit(grid)) > F.lit(1e-9)
 
 
-def boundary_audit(published: dict[str, DataFrame], grid: float = PUBLIC_GRID) -> DataFrame:
-    """(layer, rule, violations) for a publication; every count is 0 when it is safe to publish."""
+def boundary_audit(published: dict[str, DataFrame], grid: float = PUBLIC_GRID,
+                   layer_names: list[str] | None = None) -> DataFrame:
+    """(layer, rule, violations) for a publication; every count is 0 when it is safe to publish.
+
+    `layer_names` lists every layer of the publication when `published` holds
+    only the layers still to audit (the others carried over unchanged from an
+    audited version).
+    """
     spark = next(iter(published.values())).sparkSession
     out = []
     for layer, allowed in schemas.PUBLIC_LAYERS.items():
@@ -164,7 +170,7 @@ def boundary_audit(published: dict[str, DataFrame], grid: float = PUBLIC_GRID) -
             rules = [("bad_band", ~band)]
         columns = spark.createDataFrame([(layer, "columns", cols_bad)], "layer string, rule string, violations long")
         out += [columns, _rule_rows(layer, df, rules), dup]
-    extra = len([k for k in published if k not in schemas.PUBLIC_LAYERS])
+    extra = len([k for k in (layer_names or published) if k not in schemas.PUBLIC_LAYERS])
     out.append(spark.createDataFrame([("publication", "extra_layer", extra)],
                                      "layer string, rule string, violations long"))
     return _union(out)
@@ -174,3 +180,60 @@ def audit_passes(audit: DataFrame) -> bool:
     """True when every audit count is 0 (one small aggregate row reaches the driver)."""
     return audit.agg(F.coalesce(F.max("violations"), F.lit(0)).alias("m")).first()["m"] == 0
 
+
+
+# Reference SQL (DuckDB) of the per-origin missing-value profile.
+NULL_PROFILE_SQL = """
+WITH o AS (SELECT CASE WHEN starts_with(outage_id, 'AGOL') THEN 'AGOL' WHEN starts_with(outage_id, 'OUT') THEN 'OUT'
+                       ELSE 'other' END AS origin, * FROM outages)
+SELECT origin, c.column_name, count(*)::BIGINT AS n_rows,
+       count_if(CASE c.column_name WHEN 'outage_id' THEN outage_id IS NULL WHEN 'feeder_id' THEN feeder_id IS NULL
+                WHEN 'status' THEN status IS NULL WHEN 'cause_category' THEN cause_category IS NULL
+                WHEN 'crew_notes' THEN crew_notes IS NULL WHEN 'started_at' THEN started_at IS NULL
+                WHEN 'est_restoration' THEN est_restoration IS NULL WHEN 'restored_at' THEN restored_at IS NULL
+                WHEN 'customers_affected' THEN customers_affected IS NULL ELSE geom IS NULL END)::BIGINT AS n_null
+FROM o, (SELECT unnest(['outage_id', 'feeder_id', 'status', 'cause_category', 'crew_notes', 'started_at',
+                        'est_restoration', 'restored_at', 'customers_affected', 'geom']) AS column_name) c
+GROUP BY origin, c.column_name
+"""
+
+# Reference SQL (DuckDB) of the constraint check.
+CONSTRAINT_CHECK_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'substations' AS layer, substation_id AS key, 'duplicate_key' AS rule FROM substations
+    GROUP BY substation_id HAVING count(*) > 1
+  UNION ALL SELECT 'feeders', feeder_id, 'duplicate_key' FROM feeders GROUP BY feeder_id HAVING count(*) > 1
+  UNION ALL SELECT 'devices', device_id, 'duplicate_key' FROM devices GROUP BY device_id HAVING count(*) > 1
+  UNION ALL SELECT 'service_points', service_point_id, 'duplicate_key' FROM service_points
+    GROUP BY service_point_id HAVING count(*) > 1
+  UNION ALL SELECT 'outages', outage_id, 'duplicate_key' FROM outages GROUP BY outage_id HAVING count(*) > 1
+  UNION ALL SELECT 'substations', substation_id, 'null_geom' FROM substations WHERE geom IS NULL
+  UNION ALL SELECT 'feeders', feeder_id, 'null_geom' FROM feeders WHERE geom IS NULL
+  UNION ALL SELECT 'feeders', feeder_id, 'null_last_edited' FROM feeders WHERE last_edited IS NULL
+  UNION ALL SELECT 'devices', device_id, 'null_geom' FROM devices WHERE geom IS NULL
+  UNION ALL SELECT 'service_points', service_point_id, 'null_geom' FROM service_points WHERE geom IS NULL
+  UNION ALL SELECT 'outages', outage_id, 'null_geom' FROM outages WHERE geom IS NULL
+  UNION ALL SELECT 'outages', outage_id, 'null_status' FROM outages WHERE status IS NULL
+  UNION ALL SELECT 'outages', outage_id, 'null_started_at' FROM outages WHERE started_at IS NULL
+  UNION ALL SELECT 'feeders', feeder_id, 'orphan_substation_id' FROM feeders
+    WHERE substation_id IS NOT NULL AND substation_id NOT IN (SELECT substation_id FROM substations)
+  UNION ALL SELECT 'devices', device_id, 'orphan_feeder_id' FROM devices
+    WHERE feeder_id IS NOT NULL AND feeder_id NOT IN (SELECT feeder_id FROM feeders)
+  UNION ALL SELECT 'service_points', service_point_id, 'orphan_device_id' FROM service_points
+    WHERE device_id IS NOT NULL AND device_id NOT IN (SELECT device_id FROM devices)
+  UNION ALL SELECT 'outages', outage_id, 'orphan_feeder_id' FROM outages
+    WHERE feeder_id IS NOT NULL AND feeder_id NOT IN (SELECT feeder_id FROM feeders)
+) t
+"""
+
+# Reference SQL (DuckDB) of the layer catalogue's counts and bounding boxes.
+LAYER_STATS_SQL = """
+SELECT 'substations' AS layer, count(*)::BIGINT AS n_features, min(geom.x) AS xmin, min(geom.y) AS ymin,
+       max(geom.x) AS xmax, max(geom.y) AS ymax FROM substations
+UNION ALL SELECT 'feeders', (SELECT count(*) FROM feeders)::BIGINT, min(p.x), min(p.y), max(p.x), max(p.y)
+  FROM (SELECT unnest(geom) AS p FROM feeders) v
+UNION ALL SELECT 'devices', count(*)::BIGINT, min(geom.x), min(geom.y), max(geom.x), max(geom.y) FROM devices
+UNION ALL SELECT 'service_points', count(*)::BIGINT, min(geom.x), min(geom.y), max(geom.x), max(geom.y)
+  FROM service_points
+UNION ALL SELECT 'outages', count(*)::BIGINT, min(geom.x), min(geom.y), max(geom.x), max(geom.y) FROM outages
+"""

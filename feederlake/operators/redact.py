@@ -48,3 +48,20 @@ def redacted_feed(outages: DataFrame, hide: tuple[str, ...] = ("crew_notes",)) -
 
 def outages_public_flat(outages: DataFrame) -> DataFrame:
     return flatten_point(outages_public(outages))
+
+
+# Reference SQL (DuckDB) of the public outage layer with the point flattened.
+OUTAGES_PUBLIC_SQL = """
+SELECT outage_id, status, cause_category, started_at, est_restoration,
+       CASE WHEN customers_affected < 50 THEN 'under_50' WHEN customers_affected < 250 THEN '50_250'
+            ELSE 'over_250' END AS customers_band,
+       round_even(geom.x / 2e-3, 0) * 2e-3 + 0.0 AS x, round_even(geom.y / 2e-3, 0) * 2e-3 + 0.0 AS y
+FROM (SELECT DISTINCT * FROM outages) o WHERE status = 'active'
+"""
+
+# Reference SQL (DuckDB) of the view a downstream sync reads.
+REDACTED_FEED_SQL = """
+SELECT outage_id, feeder_id, status, cause_category, started_at, est_restoration, restored_at,
+       customers_affected, geom.x AS x, geom.y AS y
+FROM outages
+"""

@@ -79,31 +79,41 @@ def valid_pages(parsed: DataFrame) -> DataFrame:
 def feature_rows(pages: DataFrame, fmt: str) -> DataFrame:
     """One row per feature of the valid polls' pages.
 
-    Columns: poll_id, page_offset, pos, seq, run_at, attrs (map<string,variant>,
-    empty when absent) and geometry (variant, NULL when absent or JSON null).
+    Columns: poll_id, page_offset, pos, seq, run_at, f (the feature as a
+    variant) and geometry (variant, NULL when absent or JSON null). Read
+    single attributes with `attribute`; `attributes_map` gives all of them.
     """
     parsed = parse_pages(dedupe_pages(pages))
     good = valid_pages(parsed)
     exploded = good.select(
         "poll_id", "page_offset", "run_at",
         F.posexplode(F.try_variant_get(F.col("v"), "$.features", "array<variant>")).alias("pos", "f"))
-    key = ATTRIBUTE_KEY[fmt]
-    attrs = F.try_variant_get(F.col("f"), f"$.{key}", "map<string,variant>")
     geom = F.try_variant_get(F.col("f"), "$.geometry", "variant")
     return exploded.select(
         "poll_id", "page_offset", F.col("pos").cast("int").alias("pos"),
-        (F.col("page_offset") + F.col("pos")).alias("seq"), "run_at",
-        F.coalesce(attrs, F.create_map().cast("map<string,variant>")).alias("attrs"),
+        (F.col("page_offset") + F.col("pos")).alias("seq"), "run_at", "f",
         F.when(~F.coalesce(F.is_variant_null(geom), F.lit(False)), geom).alias("geometry"),
     )
 
 
+def attribute(fmt: str, name: str) -> Column:
+    """One attribute of a feature row's `f`, by exact (case-sensitive) name; NULL when absent."""
+    return F.try_variant_get(F.col("f"), f"$.{ATTRIBUTE_KEY[fmt]}.{name}", "variant")
+
+
+def attributes_map(fmt: str) -> Column:
+    """All attributes of a feature as map<string, variant>; empty when absent or null."""
+    m = F.try_variant_get(F.col("f"), f"$.{ATTRIBUTE_KEY[fmt]}", "map<string,variant>")
+    return F.coalesce(m, F.create_map().cast("map<string,variant>"))
+
+
 def _feed_read(pages: DataFrame, fmt: str) -> DataFrame:
     rows = feature_rows(pages, fmt)
     key = ATTRIBUTE_KEY[fmt]
+    obj = F.try_variant_get(F.col("f"), f"$.{key}", "variant")
+    text = F.when(obj.isNotNull() & ~F.is_variant_null(obj), F.to_json(obj)).otherwise(F.lit("{}"))
     return rows.select(
-        "poll_id", "page_offset", "pos", "seq",
-        F.to_json(F.col("attrs")).alias(key),
+        "poll_id", "page_offset", "pos", "seq", text.alias(key),
         F.when(F.col("geometry").isNotNull(), F.to_json(F.col("geometry"))).alias("geometry"))
 
 
