@@ -231,6 +231,24 @@ def crew_list(enriched: DataFrame, limit: int | None = None) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), *cols)
 
 
+def restoration_durations(outages: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per cause, minutes from start to restoration over restored outages.
+
+    Counts distinct outages whose status is exactly 'restored' and whose
+    restored_at is set and not before started_at. The median is approximate
+    (bounded memory per group, like every aggregate here); the mean is exact.
+    """
+    minutes = (F.unix_micros("restored_at") - F.unix_micros("started_at")) / F.lit(_MINUTE_US)
+    done = (distinct_outages(outages)
+            .where((F.col("status") == "restored") & F.col("restored_at").isNotNull()
+                   & (F.col("restored_at") >= F.col("started_at")))
+            .select("cause_category", minutes.alias("minutes")))
+    return done.groupBy("cause_category").agg(
+        F.count("*").cast("long").alias("n"),
+        F.avg("minutes").alias("mean_minutes"),
+        F.percentile_approx("minutes", 0.5, accuracy).alias("median_minutes"))
+
+
 def eta_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of eta_minutes per cause."""
     g = (enriched.where(F.col("eta_minutes").isNotNull()).groupBy("cause_category")

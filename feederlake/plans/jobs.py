@@ -126,6 +126,10 @@ def eta_quantiles(spark, root):
     return an.eta_quantiles(an.outage_enrich(_t(spark, root, "outages"), AS_OF))
 
 
+def restoration_durations(spark, root):
+    return an.restoration_durations(_t(spark, root, "outages"))
+
+
 def ops_dashboard(spark, root):
     """Indicators, outages by cause and the formatted crew list from one enriched set.
 
