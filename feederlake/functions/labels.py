@@ -48,3 +48,25 @@ def lookup(col: Column, table: dict, default) -> Column:
     """Exact-match lookup through a literal map, with a default for misses and NULL."""
     m = F.create_map(*[F.lit(x) for kv in table.items() for x in kv])
     return F.coalesce(F.try_element_at(m, col), F.lit(default))
+
+
+# Reference SQL (DuckDB) of the public map's display fields.
+OUTAGE_MAP_FEATURES_SQL = """
+WITH p AS (SELECT outage_id, est_restoration,
+                  CASE WHEN customers_affected < 50 THEN 'under_50' WHEN customers_affected < 250 THEN '50_250'
+                       ELSE 'over_250' END AS band
+           FROM (SELECT DISTINCT * FROM outages) o WHERE status = 'active')
+SELECT outage_id,
+       CASE band WHEN 'over_250' THEN 11 WHEN '50_250' THEN 8 WHEN 'under_50' THEN 5 ELSE 5 END AS radius,
+       CASE band WHEN 'over_250' THEN '#d7301f' WHEN '50_250' THEN '#fc8d59' WHEN 'under_50' THEN '#fdcc8a'
+            ELSE '#ccc' END AS color,
+       coalesce(strftime(est_restoration AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), 'assessing') AS restoration
+FROM p
+"""
+
+FEEDER_MAP_FEATURES_SQL = """
+SELECT feeder_id, CASE voltage_class WHEN '138kV/25kV' THEN '#2166ac' WHEN '69kV/12.5kV' THEN '#67a9cf'
+                  ELSE '#999999' END AS line_color
+FROM (SELECT DISTINCT feeder_id, voltage_class, last_edited FROM feeders
+      QUALIFY row_number() OVER (PARTITION BY feeder_id ORDER BY last_edited DESC) = 1) f
+"""

@@ -24,8 +24,12 @@ _MINUTE_US = 60_000_000
 
 
 def active(outages: DataFrame) -> DataFrame:
-    """Distinct outages whose status is exactly 'active' (case and white space count)."""
-    return distinct_outages(outages).where(F.col("status") == "active")
+    """Distinct outages whose status is exactly 'active' (case and white space count).
+
+    Filtering before deduplicating is exact (rows sharing an outage_id are
+    copies) and lets the status predicate reach the Parquet scan.
+    """
+    return distinct_outages(outages.where(F.col("status") == "active"))
 
 
 def _sum0(c: str) -> Column:
@@ -46,7 +50,7 @@ def outage_feeder_join(outages: DataFrame, feeders: DataFrame) -> DataFrame:
 
 def _active_per_feeder(outages: DataFrame, by: list[str]) -> DataFrame:
     """Active outages pre-aggregated per feeder_id and `by`."""
-    return (active(outages).where(F.col("feeder_id").isNotNull())
+    return (active(outages.where(F.col("feeder_id").isNotNull()))
             .groupBy("feeder_id", *by)
             .agg(F.count("*").alias("n"),
                  F.sum("customers_affected").alias("s"),
@@ -121,7 +125,7 @@ def feeder_outage_counts(outages: DataFrame, feeders: DataFrame) -> DataFrame:
 
 def storm_hot_feeders(outages: DataFrame, n: int = 10) -> DataFrame:
     """The top `n` feeders by customers out in active outages (a top-k report)."""
-    per = (active(outages).where(F.col("feeder_id").isNotNull())
+    per = (active(outages.where(F.col("feeder_id").isNotNull()))
            .groupBy("feeder_id")
            .agg(F.count("*").alias("active_outages"), _sum0("customers_affected").alias("customers_out")))
     order = [F.desc("customers_out"), F.desc("active_outages"), F.asc("feeder_id")]
@@ -138,7 +142,7 @@ def affected_service_points(outages: DataFrame, devices: DataFrame, service_poin
     pairs. A device carrying a large share of all points (streetlights under one
     account) becomes a single row, so neither join is skewed.
     """
-    hot = (active(outages).where(F.col("feeder_id").isNotNull())
+    hot = (active(outages.where(F.col("feeder_id").isNotNull()))
            .groupBy("feeder_id").agg(F.count("*").cast("long").alias("active_outages")))
     dev = devices.select("device_id", "feeder_id").where(F.col("feeder_id").isNotNull()) \
         .join(hot.select("feeder_id"), "feeder_id", "left_semi")

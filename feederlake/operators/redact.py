@@ -21,8 +21,9 @@ from feederlake.sources.layers import distinct_outages, flatten_point, latest_fe
 
 def outages_public(outages: DataFrame, grid: float = PUBLIC_GRID, dedupe: bool = True) -> DataFrame:
     """Active outages only, seven columns, banded counts and grid-snapped points."""
-    src = distinct_outages(outages) if dedupe else outages
-    return (src.where(F.col("status") == "active")
+    active = outages.where(F.col("status") == "active")
+    src = distinct_outages(active) if dedupe else active
+    return (src
             .select("outage_id", "status", "cause_category", "started_at", "est_restoration",
                     outage_band(F.col("customers_affected")).alias("customers_band"),
                     as_point(snap_point(F.col("geom"), grid))))

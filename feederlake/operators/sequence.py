@@ -78,3 +78,18 @@ def feeder_devices(feeders: DataFrame, n: int = 5) -> DataFrame:
     """Stand-in devices: n per feeder, ids `<feeder_id>-D<k>`."""
     f = latest_feeders(feeders.select("feeder_id", "last_edited")).select("feeder_id")
     return child_fanout(f, "feeder_id", n, "device_id", "-D")
+
+
+# Reference SQL (DuckDB) of the network-building helpers.
+CHILD_FANOUT_SQL = """
+SELECT feeder_id || '-D' || k AS device_id, feeder_id, k::INTEGER AS k
+FROM (SELECT DISTINCT feeder_id FROM feeders) f, (SELECT unnest(range(1, 6)) AS k) n
+"""
+
+SEQUENCE_IDS_SQL = """
+SELECT service_point_id, row_number() OVER (ORDER BY service_point_id COLLATE "C")::BIGINT AS seq_no,
+       'SP' || CASE WHEN length(row_number() OVER (ORDER BY service_point_id COLLATE "C")::VARCHAR) >= 9
+                    THEN row_number() OVER (ORDER BY service_point_id COLLATE "C")::VARCHAR
+                    ELSE lpad(row_number() OVER (ORDER BY service_point_id COLLATE "C")::VARCHAR, 9, '0') END AS new_id
+FROM (SELECT DISTINCT service_point_id FROM service_points WHERE service_point_id IS NOT NULL) s
+"""

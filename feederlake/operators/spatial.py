@@ -91,3 +91,40 @@ def bbox_filter(outages_pub: DataFrame, feeders_pub: DataFrame,
     lines = (feeders_pub.where((lx0 <= xmax) & (lx1 >= xmin) & (ly0 <= ymax) & (ly1 >= ymin))
              .select(F.lit("feeders_public").alias("layer"), F.col("feeder_id").alias("feature_id")))
     return pts.unionByName(lines)
+
+
+# Reference SQL (DuckDB) of the simple layer transforms.
+_LATEST_FEEDERS_SQL = ("(SELECT * FROM feeders QUALIFY row_number() OVER "
+                       "(PARTITION BY feeder_id ORDER BY last_edited DESC) = 1)")
+
+SNAP_POINTS_SQL = """
+SELECT outage_id, round_even(geom.x / 2e-3, 0) * 2e-3 + 0.0 AS x, round_even(geom.y / 2e-3, 0) * 2e-3 + 0.0 AS y
+FROM (SELECT DISTINCT * FROM outages) o
+"""
+
+TRANSLATE_LAYER_SQL = f"""
+SELECT feeder_id, list_transform(geom, lambda p: {{'x': p.x + 0.00005, 'y': p.y - 0.00005}}) AS geom
+FROM {_LATEST_FEEDERS_SQL} f
+"""
+
+RADIAL_LINES_SQL = """
+SELECT substation_id, [{'x': geom.x, 'y': geom.y}, {'x': geom.x + 0.025, 'y': geom.y - 0.0125}] AS geom
+FROM substations
+"""
+
+MAKE_POINTS_SQL = """
+SELECT service_point_id, CASE WHEN geom.x IS NULL OR geom.y IS NULL THEN NULL
+       ELSE {'x': geom.x, 'y': geom.y} END AS geom
+FROM service_points
+"""
+
+BBOX_FILTER_SQL = f"""
+SELECT 'outages_public' AS layer, outage_id AS feature_id FROM (SELECT DISTINCT * FROM outages) o
+WHERE status = 'active'
+  AND round_even(geom.x / 2e-3, 0) * 2e-3 BETWEEN -86.60 AND -86.40
+  AND round_even(geom.y / 2e-3, 0) * 2e-3 BETWEEN 39.70 AND 39.85
+UNION ALL
+SELECT 'feeders_public', feeder_id FROM {_LATEST_FEEDERS_SQL} f
+WHERE list_min(list_transform(geom, lambda p: p.x)) <= -86.40 AND list_max(list_transform(geom, lambda p: p.x)) >= -86.60
+  AND list_min(list_transform(geom, lambda p: p.y)) <= 39.85 AND list_max(list_transform(geom, lambda p: p.y)) >= 39.70
+"""

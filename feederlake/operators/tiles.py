@@ -96,3 +96,24 @@ def tile_counts(point_tile_rows: DataFrame, bands: DataFrame, key: str = "outage
     return t.groupBy("z", "x", "y").agg(
         F.count("*").cast("long").alias("n_outages"),
         F.count_if(F.col("customers_band") == "over_250").cast("long").alias("n_over_250"))
+
+
+# Reference SQL (DuckDB) of the public outage points' tiles at zoom 7 to 16.
+OUTAGE_TILES_SQL = """
+WITH p AS (SELECT outage_id, round_even(geom.x / 2e-3, 0) * 2e-3 + 0.0 AS lon,
+                  radians(least(greatest(round_even(geom.y / 2e-3, 0) * 2e-3 + 0.0, -85.0511), 85.0511)) AS lat
+           FROM (SELECT DISTINCT * FROM outages) o WHERE status = 'active'),
+z AS (SELECT unnest(range(7, 17)) AS z)
+SELECT outage_id, z::INTEGER AS z,
+       least(greatest(floor((lon + 180) / 360 * pow(2, z)), 0), pow(2, z) - 1)::INTEGER AS x,
+       least(greatest(floor((1 - ln(tan(lat) + 1 / cos(lat)) / pi()) / 2 * pow(2, z)), 0), pow(2, z) - 1)::INTEGER AS y
+FROM p, z
+"""
+
+TILE_OUTAGE_COUNTS_SQL = f"""
+WITH t AS ({OUTAGE_TILES_SQL}),
+b AS (SELECT outage_id, CASE WHEN customers_affected < 250 THEN 'low' ELSE 'over_250' END AS band
+      FROM (SELECT DISTINCT * FROM outages) o WHERE status = 'active')
+SELECT z, x, y, count(*)::BIGINT AS n_outages, count_if(band = 'over_250')::BIGINT AS n_over_250
+FROM t JOIN b USING (outage_id) GROUP BY z, x, y
+"""

@@ -189,7 +189,7 @@ def feeder_feed_normalize(spark, root):
 
 
 def esri_geometry_convert(spark, root):
-    return normalize.esri_geometry_convert(_feeder_features(spark, root))
+    return normalize.esri_geometry_convert(feeds.page_feature_rows(_t(spark, root, "feeder_pages")))
 
 
 def feed_distinct_keys(spark, root, rsd: float = 0.005):
@@ -209,12 +209,14 @@ def feeder_feed_collapse(spark, root):
 
 
 def outage_feed_drift(spark, root):
-    return quality.feed_drift(_outage_features(spark, root), feeds.GEOJSON, quality.OUTAGE_FEED_EXPECTED,
+    return quality.feed_drift(feeds.page_feature_rows(_t(spark, root, "outage_pages")), feeds.GEOJSON,
+                              quality.OUTAGE_FEED_EXPECTED,
                               quality.OUTAGE_FEED_FALLBACK)
 
 
 def feeder_feed_drift(spark, root):
-    return quality.feed_drift(_feeder_features(spark, root), feeds.ESRI, quality.FEEDER_FEED_EXPECTED,
+    return quality.feed_drift(feeds.page_feature_rows(_t(spark, root, "feeder_pages")), feeds.ESRI,
+                              quality.FEEDER_FEED_EXPECTED,
                               quality.FEEDER_FEED_FALLBACK)
 
 

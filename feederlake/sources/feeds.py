@@ -96,6 +96,23 @@ def feature_rows(pages: DataFrame, fmt: str) -> DataFrame:
     )
 
 
+def page_feature_rows(pages: DataFrame) -> DataFrame:
+    """Features of every page that is a JSON object without an "error" key, valid poll or not.
+
+    For profiles of what the service sends (geometry classes, attribute
+    drift), where a failed poll's good pages still count.
+    """
+    parsed = parse_pages(dedupe_pages(pages)).where(F.col("problem").isNull())
+    exploded = parsed.select(
+        "poll_id", "page_offset", F.col("fetched_at").alias("run_at"),
+        F.posexplode(F.try_variant_get(F.col("v"), "$.features", "array<variant>")).alias("pos", "f"))
+    geom = F.try_variant_get(F.col("f"), "$.geometry", "variant")
+    return exploded.select(
+        "poll_id", "page_offset", F.col("pos").cast("int").alias("pos"),
+        (F.col("page_offset") + F.col("pos")).alias("seq"), "run_at", "f",
+        F.when(~F.coalesce(F.is_variant_null(geom), F.lit(False)), geom).alias("geometry"))
+
+
 def attribute(fmt: str, name: str) -> Column:
     """One attribute of a feature row's `f`, by exact (case-sensitive) name; NULL when absent."""
     return F.try_variant_get(F.col("f"), f"$.{ATTRIBUTE_KEY[fmt]}.{name}", "variant")

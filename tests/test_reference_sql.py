@@ -4,9 +4,10 @@ import os
 
 import pytest
 
+from feederlake.functions import labels
 from feederlake.operators import analytics as an
-from feederlake.operators import quality, redact
-from feederlake.plans import jobs
+from feederlake.operators import quality, redact, sequence, spatial, tiles
+from feederlake.plans import jobs, sync
 from tests.compare import duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -27,6 +28,18 @@ CASES = {
     "null_profile": (jobs.null_profile, quality.NULL_PROFILE_SQL),
     "constraint_check": (jobs.constraint_check, quality.CONSTRAINT_CHECK_SQL),
     "layer_stats": (jobs.layer_stats, quality.LAYER_STATS_SQL),
+    "snap_points": (jobs.snap_points, spatial.SNAP_POINTS_SQL),
+    "translate_layer": (jobs.translate_layer, spatial.TRANSLATE_LAYER_SQL),
+    "radial_lines": (jobs.radial_lines, spatial.RADIAL_LINES_SQL),
+    "make_points": (jobs.make_points, spatial.MAKE_POINTS_SQL),
+    "bbox_filter": (jobs.bbox_filter, spatial.BBOX_FILTER_SQL),
+    "outage_tiles": (jobs.outage_tiles, tiles.OUTAGE_TILES_SQL),
+    "tile_outage_counts": (jobs.tile_outage_counts, tiles.TILE_OUTAGE_COUNTS_SQL),
+    "outage_map_features": (jobs.outage_map_features, labels.OUTAGE_MAP_FEATURES_SQL),
+    "feeder_map_features": (jobs.feeder_map_features, labels.FEEDER_MAP_FEATURES_SQL),
+    "sync_health": (jobs.sync_health, sync.SYNC_HEALTH_SQL),
+    "child_fanout": (jobs.child_fanout, sequence.CHILD_FANOUT_SQL),
+    "sequence_ids": (jobs.sequence_ids, sequence.SEQUENCE_IDS_SQL),
 }
 
 
