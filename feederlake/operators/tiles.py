@@ -27,12 +27,12 @@ def _zooms(zooms) -> Column:
     return F.explode(F.array(*[F.lit(int(z)) for z in zooms])).alias("z")
 
 
-def point_tiles(points: DataFrame, key: str, zooms=TILE_ZOOMS) -> DataFrame:
-    """One row per point and zoom: key, z, x, y."""
-    base = points.where(F.col("geom").isNotNull()).select(key, F.col("geom"), _zooms(zooms))
+def point_tiles(points: DataFrame, key: str, zooms=TILE_ZOOMS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per point and zoom: key, z, x, y (and any `carry` columns)."""
+    base = points.where(F.col("geom").isNotNull()).select(key, *carry, F.col("geom"), _zooms(zooms))
     z = F.col("z")
     return base.select(key, z.cast("int").alias("z"),
-                       tile_x(F.col("geom.x"), z).alias("x"), tile_y(F.col("geom.y"), z).alias("y"))
+                       tile_x(F.col("geom.x"), z).alias("x"), tile_y(F.col("geom.y"), z).alias("y"), *carry)
 
 
 def _clamp_unit(v: Column, z: Column) -> Column:
@@ -90,9 +90,13 @@ def line_tiles(lines: DataFrame, key: str, zooms=TILE_ZOOMS) -> DataFrame:
     ).dropDuplicates([key, "z", "x", "y"])
 
 
-def tile_counts(point_tile_rows: DataFrame, bands: DataFrame, key: str = "outage_id") -> DataFrame:
-    """Public outages per tile and zoom, and how many of them are 'over_250'."""
-    t = point_tile_rows.join(bands.select(key, "customers_band"), key)
+def tile_counts(public_outages: DataFrame, key: str = "outage_id") -> DataFrame:
+    """Public outages per tile and zoom, and how many of them are 'over_250'.
+
+    The band rides along with each tile row, so counting needs one shuffle
+    (on the tile) and no join back to the layer.
+    """
+    t = point_tiles(public_outages, key, carry=("customers_band",))
     return t.groupBy("z", "x", "y").agg(
         F.count("*").cast("long").alias("n_outages"),
         F.count_if(F.col("customers_band") == "over_250").cast("long").alias("n_over_250"))

@@ -415,8 +415,7 @@ def feeder_tiles(spark, root):
 
 
 def tile_outage_counts(spark, root):
-    pub = redact.outages_public(_t(spark, root, "outages"))
-    return tiles.tile_counts(tiles.point_tiles(pub, "outage_id"), pub)
+    return tiles.tile_counts(redact.outages_public(_t(spark, root, "outages")))
 
 
 def tile_build(spark, root):

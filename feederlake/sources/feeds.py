@@ -149,16 +149,16 @@ def feed_page_check(pages: DataFrame, feed: str) -> DataFrame:
 
     'short_page': a page holding 1 to 999 features while a later offset of the
     same poll still holds features, which is what a server cap below the
-    requested page size leaves when offsets step by 1000.
+    requested page size leaves when offsets step by 1000. Every landed copy is
+    parsed where it lies; only the small per-page verdicts are shuffled.
     """
-    landed = (pages.groupBy("poll_id", "page_offset")
-              .agg(F.count("*").alias("landings"), F.first("body").alias("body"),
-                   F.first("fetched_at").alias("fetched_at")))
-    parsed = parse_pages(landed.select("poll_id", "page_offset", "fetched_at", "body")) \
-        .join(landed.select("poll_id", "page_offset", "landings"), ["poll_id", "page_offset"])
-    last_full = (parsed.where(F.col("problem").isNull() & (F.col("n_features") >= 1))
+    verdicts = (parse_pages(pages).select("poll_id", "page_offset", "problem", "n_features")
+                .groupBy("poll_id", "page_offset")
+                .agg(F.count("*").alias("landings"), F.first("problem").alias("problem"),
+                     F.first("n_features").alias("n_features")))
+    last_full = (verdicts.where(F.col("problem").isNull() & (F.col("n_features") >= 1))
                  .groupBy("poll_id").agg(F.max("page_offset").alias("last_with_features")))
-    with_last = parsed.join(last_full, "poll_id", "left")
+    with_last = verdicts.join(last_full, "poll_id", "left")
     problems = F.array_compact(F.array(
         F.col("problem"),
         F.when(F.col("landings") > 1, F.lit("duplicate_landing")),
@@ -167,3 +167,22 @@ def feed_page_check(pages: DataFrame, feed: str) -> DataFrame:
     ))
     return (with_last.select(F.lit(feed).alias("feed"), "poll_id", "page_offset",
                              F.explode(problems).alias("problem")))
+
+
+# Reference SQL (DuckDB) of the landed-page check, over both page tables.
+FEED_PAGE_CHECK_SQL = """
+WITH pages AS (SELECT 'outage' AS feed, * FROM outage_pages UNION ALL SELECT 'feeder', * FROM feeder_pages),
+p AS (SELECT feed, poll_id, page_offset, count(*) AS landings, any_value(body) AS body
+      FROM pages GROUP BY feed, poll_id, page_offset),
+v AS (SELECT *, CASE WHEN NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN 'not_json'
+                     WHEN json_exists(body, '$.error') THEN 'error_body' END AS problem,
+             CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                  THEN coalesce(json_array_length(body, '$.features'), 0) ELSE 0 END AS n_features
+      FROM p),
+l AS (SELECT feed, poll_id, max(page_offset) AS last_with_features FROM v
+      WHERE problem IS NULL AND n_features >= 1 GROUP BY feed, poll_id)
+SELECT feed, poll_id, page_offset, problem FROM v WHERE problem IS NOT NULL
+UNION ALL SELECT feed, poll_id, page_offset, 'duplicate_landing' FROM v WHERE landings > 1
+UNION ALL SELECT v.feed, v.poll_id, v.page_offset, 'short_page' FROM v JOIN l USING (feed, poll_id)
+  WHERE v.problem IS NULL AND v.n_features BETWEEN 1 AND 999 AND v.page_offset < l.last_with_features
+"""

@@ -8,6 +8,7 @@ from feederlake.functions import labels
 from feederlake.operators import analytics as an
 from feederlake.operators import quality, redact, sequence, spatial, tiles
 from feederlake.plans import jobs, sync
+from feederlake.sources import feeds
 from tests.compare import duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -40,6 +41,7 @@ CASES = {
     "sync_health": (jobs.sync_health, sync.SYNC_HEALTH_SQL),
     "child_fanout": (jobs.child_fanout, sequence.CHILD_FANOUT_SQL),
     "sequence_ids": (jobs.sequence_ids, sequence.SEQUENCE_IDS_SQL),
+    "feed_page_check": (jobs.feed_page_check, feeds.FEED_PAGE_CHECK_SQL),
 }
 
 
