@@ -226,3 +226,86 @@ def outages_table(flat: DataFrame) -> DataFrame:
         "outage_id", "feeder_id", "status", "cause_category", "crew_notes", "started_at",
         "est_restoration", "restored_at", "customers_affected",
         F.struct(F.col("x"), F.col("y")).alias("geom", metadata=geom_meta("Point")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), built on the normalized outage feed of `normalize`,
+# written as the full outer join a row-by-row reading suggests.
+
+def _collapse_sql(normalized_sql: str) -> str:
+    order = "(poll_id * 10000000 + seq)"
+    return f"""
+SELECT outage_id, arg_min_null(feeder_id, {order}) AS first_feeder_id, arg_min_null(started_at, {order}) AS first_started_at,
+       arg_max_null(status, {order}) AS status, arg_max_null(cause_category, {order}) AS cause_category,
+       arg_max_null(crew_notes, {order}) AS crew_notes, arg_max_null(est_restoration, {order}) AS est_restoration,
+       arg_max_null(customers_affected, {order}) AS customers_affected, arg_max_null(x, {order}) AS x,
+       arg_max_null(y, {order}) AS y, count(*)::BIGINT AS n_features
+FROM ({normalized_sql}) n GROUP BY outage_id
+"""
+
+
+def _upsert_sql(normalized_sql: str) -> str:
+    return f"""
+WITH b AS ({_collapse_sql(normalized_sql)}), c AS (SELECT DISTINCT * FROM outages)
+SELECT coalesce(c.outage_id, b.outage_id) AS outage_id,
+       CASE WHEN c.outage_id IS NOT NULL THEN c.feeder_id ELSE b.first_feeder_id END AS feeder_id,
+       CASE WHEN b.outage_id IS NOT NULL THEN b.status ELSE c.status END AS status,
+       CASE WHEN b.outage_id IS NOT NULL THEN b.cause_category ELSE c.cause_category END AS cause_category,
+       CASE WHEN b.outage_id IS NOT NULL THEN b.crew_notes ELSE c.crew_notes END AS crew_notes,
+       CASE WHEN c.outage_id IS NOT NULL THEN c.started_at
+            ELSE coalesce(b.first_started_at, TIMESTAMPTZ '2026-12-01 00:00:00+00') END AS started_at,
+       CASE WHEN b.outage_id IS NOT NULL THEN b.est_restoration ELSE c.est_restoration END AS est_restoration,
+       c.restored_at AS restored_at,
+       CASE WHEN b.outage_id IS NOT NULL THEN b.customers_affected ELSE c.customers_affected END AS customers_affected,
+       CASE WHEN b.outage_id IS NOT NULL THEN b.x ELSE c.geom.x END AS x,
+       CASE WHEN b.outage_id IS NOT NULL THEN b.y ELSE c.geom.y END AS y
+FROM c FULL OUTER JOIN b ON c.outage_id = b.outage_id
+"""
+
+
+def _insert_new_sql(normalized_sql: str) -> str:
+    order = "(poll_id * 10000000 + seq)"
+    return f"""
+WITH c AS (SELECT DISTINCT * FROM outages),
+first AS (SELECT outage_id, arg_min_null(n, {order}) AS r FROM ({normalized_sql}) n
+          WHERE outage_id NOT IN (SELECT outage_id FROM c) GROUP BY outage_id)
+SELECT outage_id, feeder_id, status, cause_category, crew_notes, started_at, est_restoration, restored_at,
+       customers_affected, geom.x AS x, geom.y AS y FROM c
+UNION ALL
+SELECT outage_id, r.feeder_id, r.status, r.cause_category, r.crew_notes,
+       coalesce(r.started_at, TIMESTAMPTZ '2026-12-01 00:00:00+00'), r.est_restoration, NULL, r.customers_affected,
+       r.x, r.y FROM first
+"""
+
+
+def _reference_sql():
+    from feederlake.operators.normalize import OUTAGE_FEED_NORMALIZE_SQL
+    return (_collapse_sql(OUTAGE_FEED_NORMALIZE_SQL), _upsert_sql(OUTAGE_FEED_NORMALIZE_SQL),
+            _insert_new_sql(OUTAGE_FEED_NORMALIZE_SQL))
+
+
+OUTAGE_FEED_COLLAPSE_SQL, OUTAGE_UPSERT_SQL, OUTAGE_INSERT_NEW_SQL = _reference_sql()
+
+
+def _changeset_sql(upsert_sql: str) -> str:
+    band = ("CASE WHEN customers_affected < 50 THEN 'under_50' WHEN customers_affected < 250 THEN '50_250' "
+            "ELSE 'over_250' END")
+    snap = "round_even({v} / 2e-3, 0) * 2e-3 + 0.0"
+    cols = "status, cause_category, started_at, est_restoration, band, x, y"
+    return f"""
+WITH u AS ({upsert_sql}),
+new AS (SELECT outage_id, status, cause_category, started_at, est_restoration, {band} AS band,
+               {snap.format(v='x')} AS x, {snap.format(v='y')} AS y FROM u WHERE status = 'active'),
+old AS (SELECT outage_id, status, cause_category, started_at, est_restoration, {band} AS band,
+               {snap.format(v='geom.x')} AS x, {snap.format(v='geom.y')} AS y
+        FROM (SELECT DISTINCT * FROM outages) o WHERE status = 'active')
+SELECT coalesce(o.outage_id, n.outage_id) AS outage_id,
+       CASE WHEN o.outage_id IS NULL THEN 'added' WHEN n.outage_id IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM old o FULL OUTER JOIN new n ON o.outage_id = n.outage_id
+WHERE o.outage_id IS NULL OR n.outage_id IS NULL
+   OR (o.status, o.cause_category, o.started_at, o.est_restoration, o.band, o.x, o.y)
+      IS DISTINCT FROM (n.status, n.cause_category, n.started_at, n.est_restoration, n.band, n.x, n.y)
+"""
+
+
+PUBLIC_CHANGESET_SQL = _changeset_sql(OUTAGE_UPSERT_SQL)

@@ -251,3 +251,95 @@ def rejected_feeders(triaged: DataFrame) -> DataFrame:
 def feeder_feed_normalize(features: DataFrame) -> DataFrame:
     """Accepted network feed features as feeder columns with a line geometry."""
     return accepted_feeders(feeder_feed_triage(features))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the outage feed triage: every feature of a valid
+# poll with its normalized columns and its rejection reason (NULL if accepted).
+
+def _sql_kind(key: str) -> str:
+    return f"json_type(f, '$.properties.{key}')"
+
+
+def _sql_text(key: str) -> str:
+    return f"(f ->> '$.properties.{key}')"
+
+
+def _sql_truthy(key: str) -> str:
+    k, s = _sql_kind(key), _sql_text(key)
+    return (f"(CASE WHEN {k} IS NULL OR {k} = 'NULL' THEN false WHEN {k} = 'VARCHAR' THEN {s} <> '' "
+            f"WHEN {k} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN try_cast({s} AS DOUBLE) <> 0 "
+            f"WHEN {k} = 'BOOLEAN' THEN {s} = 'true' ELSE true END)")
+
+
+def _sql_first(keys: list[str], part) -> str:
+    branches = " ".join(f"WHEN {_sql_truthy(k)} THEN {part(k)}" for k in keys[:-1])
+    return f"(CASE {branches} ELSE {part(keys[-1])} END)"
+
+
+def _sql_number(kind: str) -> str:
+    return f"({kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'))"
+
+
+def _sql_time(key: str) -> str:
+    k, s = _sql_kind(key), _sql_text(key)
+    return (f"(CASE WHEN {k} = 'VARCHAR' AND regexp_full_match({s}, "
+            "'\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}(:?\\d{2})?)') "
+            f"THEN try_cast({s} AS TIMESTAMPTZ) WHEN {_sql_number(k)} THEN make_timestamp(try_cast(round(try_cast({s} AS DECIMAL(38,3)) * 1000) AS BIGINT)) END)")
+
+
+_ID = ["outage_id", "OUTAGE_ID", "OBJECTID"]
+_COUNT = ["customers_affected", "CUST_AFFECTED", "customer_affected"]
+
+OUTAGE_FEED_TRIAGE_SQL = f"""
+WITH pages AS (SELECT poll_id, page_offset, any_value(body) AS body FROM outage_pages GROUP BY poll_id, page_offset),
+pv AS (SELECT *, CASE WHEN coalesce(json_valid(body), false)
+                      THEN json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.error') ELSE false END AS ok
+       FROM pages),
+polls AS (SELECT poll_id FROM pv GROUP BY poll_id HAVING bool_and(ok)),
+lists AS (SELECT poll_id, page_offset,
+                 CASE WHEN ok THEN coalesce(json_extract(body, '$.features')::JSON[], []) ELSE [] END AS l
+          FROM pv WHERE poll_id IN (SELECT poll_id FROM polls)),
+feat AS (SELECT poll_id, page_offset + i - 1 AS seq, f
+         FROM (SELECT poll_id, page_offset, unnest(l) AS f, generate_subscripts(l, 1) AS i FROM lists) t),
+r AS (SELECT poll_id, seq,
+  (CASE WHEN {_sql_first(_ID, _sql_kind)} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+        THEN try_cast(try_cast({_sql_first(_ID, _sql_text)} AS DECIMAL(38,0)) AS VARCHAR)
+        ELSE {_sql_first(_ID, _sql_text)} END) AS outage_id,
+  {_sql_first(["feeder_id", "FEEDER_ID"], _sql_text)} AS feeder_id,
+  CASE WHEN {_sql_truthy("status")} THEN lower({_sql_text("status")}) ELSE 'active' END AS status,
+  {_sql_first(["cause_category", "CAUSE"], _sql_text)} AS cause_category,
+  {_sql_text("crew_notes")} AS crew_notes,
+  {_sql_time("started_at")} AS started_at,
+  {_sql_time("est_restoration")} AS est_restoration,
+  {_sql_first(_COUNT, _sql_kind)} AS count_kind,
+  {_sql_first(_COUNT, _sql_text)} AS count_text,
+  {_sql_kind("started_at")} AS started_kind, {_sql_kind("est_restoration")} AS est_kind,
+  json_type(f, '$.geometry.coordinates[0]') AS cx_kind, json_type(f, '$.geometry.coordinates[1]') AS cy_kind,
+  json_array_length(f, '$.geometry.coordinates') AS n_coords, f ->> '$.geometry.type' AS gtype,
+  try_cast(f ->> '$.geometry.coordinates[0]' AS DOUBLE) AS x, try_cast(f ->> '$.geometry.coordinates[1]' AS DOUBLE) AS y
+  FROM feat),
+c AS (SELECT *, CASE WHEN {_sql_number("count_kind")} THEN try_cast(round(try_cast(count_text AS DECIMAL(38,6))) AS INTEGER)
+                     WHEN count_kind = 'VARCHAR' AND regexp_full_match(count_text, '[+-]?[0-9]+')
+                     THEN try_cast(count_text AS INTEGER) END AS customers_affected
+      FROM r)
+SELECT poll_id, seq, outage_id, feeder_id, status, cause_category, crew_notes, started_at, est_restoration,
+       customers_affected, x, y,
+       CASE WHEN outage_id IS NULL OR outage_id = '' THEN 'no_id'
+            WHEN NOT (coalesce(gtype = 'Point', false) AND coalesce(n_coords = 2, false)
+                      AND {_sql_number("cx_kind")} AND {_sql_number("cy_kind")}) THEN 'no_geometry'
+            WHEN count_kind IS NOT NULL AND count_kind <> 'NULL' AND customers_affected IS NULL THEN 'bad_count'
+            WHEN (started_kind IS NOT NULL AND started_kind <> 'NULL' AND started_at IS NULL)
+              OR (est_kind IS NOT NULL AND est_kind <> 'NULL' AND est_restoration IS NULL) THEN 'bad_time'
+       END AS reason
+FROM c
+"""
+
+OUTAGE_FEED_NORMALIZE_SQL = f"""
+SELECT poll_id, seq, outage_id, feeder_id, status, cause_category, crew_notes, started_at, est_restoration,
+       customers_affected, x, y FROM ({OUTAGE_FEED_TRIAGE_SQL}) t WHERE reason IS NULL
+"""
+
+OUTAGE_FEED_QUARANTINE_SQL = f"""
+SELECT poll_id, seq, reason FROM ({OUTAGE_FEED_TRIAGE_SQL}) t WHERE reason IS NOT NULL
+"""

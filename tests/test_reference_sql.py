@@ -6,7 +6,7 @@ import pytest
 
 from feederlake.functions import labels
 from feederlake.operators import analytics as an
-from feederlake.operators import quality, redact, sequence, spatial, tiles
+from feederlake.operators import merge, normalize, quality, redact, sequence, spatial, tiles
 from feederlake.plans import jobs, sync
 from feederlake.sources import feeds
 from tests.compare import duck, rows_of_duck, rows_of_spark
@@ -42,6 +42,12 @@ CASES = {
     "child_fanout": (jobs.child_fanout, sequence.CHILD_FANOUT_SQL),
     "sequence_ids": (jobs.sequence_ids, sequence.SEQUENCE_IDS_SQL),
     "feed_page_check": (jobs.feed_page_check, feeds.FEED_PAGE_CHECK_SQL),
+    "outage_feed_normalize": (jobs.outage_feed_normalize, normalize.OUTAGE_FEED_NORMALIZE_SQL),
+    "outage_feed_quarantine": (jobs.outage_feed_quarantine, normalize.OUTAGE_FEED_QUARANTINE_SQL),
+    "outage_feed_collapse": (jobs.outage_feed_collapse, merge.OUTAGE_FEED_COLLAPSE_SQL),
+    "outage_upsert": (jobs.outage_upsert, merge.OUTAGE_UPSERT_SQL),
+    "outage_insert_new": (jobs.outage_insert_new, merge.OUTAGE_INSERT_NEW_SQL),
+    "public_changeset": (jobs.public_changeset, merge.PUBLIC_CHANGESET_SQL),
 }
 
 
