@@ -309,3 +309,33 @@ WHERE o.outage_id IS NULL OR n.outage_id IS NULL
 
 
 PUBLIC_CHANGESET_SQL = _changeset_sql(OUTAGE_UPSERT_SQL)
+
+
+def _feeder_collapse_sql(normalized_sql: str) -> str:
+    order = "(poll_id * 10000000 + seq)"
+    last_non_null = ", ".join(f"arg_max({c}, {order}) AS {c}" for c in FEEDER_COALESCE)
+    return f"""
+SELECT feeder_id, {last_non_null}, arg_max_null(geom, {order}) AS geom, count(*)::BIGINT AS n_features
+FROM ({normalized_sql}) n GROUP BY feeder_id
+"""
+
+
+def _feeder_upsert_sql(normalized_sql: str) -> str:
+    kept = ", ".join(f"coalesce(b.{c}, c.{c}) AS {c}" for c in FEEDER_COALESCE)
+    return f"""
+WITH b AS ({_feeder_collapse_sql(normalized_sql)}),
+c AS (SELECT * FROM feeders QUALIFY row_number() OVER (PARTITION BY feeder_id ORDER BY last_edited DESC) = 1)
+SELECT coalesce(c.feeder_id, b.feeder_id) AS feeder_id, {kept},
+       CASE WHEN b.feeder_id IS NOT NULL THEN TIMESTAMPTZ '2026-12-01 00:00:00+00' ELSE c.last_edited END
+         AS last_edited,
+       CASE WHEN b.feeder_id IS NOT NULL THEN b.geom ELSE c.geom END AS geom
+FROM c FULL OUTER JOIN b ON c.feeder_id = b.feeder_id
+"""
+
+
+def _feeder_reference_sql():
+    from feederlake.operators.normalize import FEEDER_FEED_NORMALIZE_SQL
+    return _feeder_collapse_sql(FEEDER_FEED_NORMALIZE_SQL), _feeder_upsert_sql(FEEDER_FEED_NORMALIZE_SQL)
+
+
+FEEDER_FEED_COLLAPSE_SQL, FEEDER_UPSERT_SQL = _feeder_reference_sql()

@@ -343,3 +343,92 @@ SELECT poll_id, seq, outage_id, feeder_id, status, cause_category, crew_notes, s
 OUTAGE_FEED_QUARANTINE_SQL = f"""
 SELECT poll_id, seq, reason FROM ({OUTAGE_FEED_TRIAGE_SQL}) t WHERE reason IS NOT NULL
 """
+
+
+# Reference SQL (DuckDB) of the network feed: geometry classes and normalized rows.
+
+def _esri_features_sql(valid_polls_only: bool) -> str:
+    polls = ("WHERE poll_id IN (SELECT poll_id FROM pv GROUP BY poll_id HAVING bool_and(ok))"
+             if valid_polls_only else "WHERE ok")
+    return f"""
+WITH pages AS (SELECT poll_id, page_offset, any_value(body) AS body FROM feeder_pages GROUP BY poll_id, page_offset),
+pv AS (SELECT *, CASE WHEN coalesce(json_valid(body), false)
+                      THEN json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.error') ELSE false END AS ok
+       FROM pages),
+lists AS (SELECT poll_id, page_offset,
+                 CASE WHEN ok THEN coalesce(json_extract(body, '$.features')::JSON[], []) ELSE [] END AS l
+          FROM pv {polls})
+SELECT poll_id, page_offset + i - 1 AS seq, f,
+       CASE WHEN json_type(f, '$.geometry') IS NULL OR json_type(f, '$.geometry') = 'NULL' THEN NULL
+            WHEN json_exists(f, '$.geometry.x') THEN 'Point'
+            WHEN json_exists(f, '$.geometry.paths') AND json_array_length(f, '$.geometry.paths') = 1 THEN 'LineString'
+            WHEN json_exists(f, '$.geometry.paths') THEN 'MultiLineString'
+            WHEN json_exists(f, '$.geometry.rings') THEN 'Polygon'
+            ELSE 'error' END AS geom_type
+FROM (SELECT poll_id, page_offset, unnest(l) AS f, generate_subscripts(l, 1) AS i FROM lists) t
+"""
+
+
+def _esri_parts(key: str) -> str:
+    return f"json_array_length(f, '$.geometry.{key}')"
+
+
+ESRI_GEOMETRY_CONVERT_SQL = f"""
+SELECT poll_id, seq, geom_type,
+       CASE WHEN geom_type = 'Point' THEN 1
+            WHEN geom_type IN ('LineString', 'MultiLineString') THEN {_esri_parts('paths')}
+            WHEN geom_type = 'Polygon' THEN {_esri_parts('rings')} END::INTEGER AS n_parts,
+       CASE WHEN geom_type = 'Point' THEN 1
+            WHEN geom_type IN ('LineString', 'MultiLineString')
+              THEN coalesce(list_sum(list_transform(json_extract(f, '$.geometry.paths')::JSON[],
+                                                    lambda p: json_array_length(p))), 0)
+            WHEN geom_type = 'Polygon'
+              THEN coalesce(list_sum(list_transform(json_extract(f, '$.geometry.rings')::JSON[],
+                                                    lambda p: json_array_length(p))), 0) END::INTEGER AS n_vertices
+FROM ({_esri_features_sql(False)}) e
+"""
+
+
+def _attr_sql(key: str) -> tuple[str, str]:
+    return f"json_type(f, '$.attributes.{key}')", f"(f ->> '$.attributes.{key}')"
+
+
+def _esri_first(keys: list[str], which: int) -> str:
+    def truthy(key):
+        k, s = _attr_sql(key)
+        return (f"(CASE WHEN {k} IS NULL OR {k} = 'NULL' THEN false WHEN {k} = 'VARCHAR' THEN {s} <> '' "
+                f"WHEN {k} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN try_cast({s} AS DOUBLE) <> 0 "
+                f"WHEN {k} = 'BOOLEAN' THEN {s} = 'true' ELSE true END)")
+    branches = " ".join(f"WHEN {truthy(k)} THEN {_attr_sql(k)[which]}" for k in keys[:-1])
+    return f"(CASE {branches} ELSE {_attr_sql(keys[-1])[which]} END)"
+
+
+def _feeder_rows_sql() -> str:
+    def first(col, which):
+        return _esri_first([col, col.upper()], which)
+    id_kind, id_text = first("feeder_id", 0), first("feeder_id", 1)
+    n_kind, n_text = first("customers_served", 0), first("customers_served", 1)
+    return f"""
+WITH e AS ({_esri_features_sql(True)}),
+good AS (SELECT * FROM e WHERE poll_id NOT IN (SELECT poll_id FROM e WHERE geom_type = 'error')),
+r AS (SELECT poll_id, seq, geom_type,
+             CASE WHEN {id_kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                  THEN try_cast(try_cast({id_text} AS DECIMAL(38,0)) AS VARCHAR) ELSE {id_text} END AS feeder_id,
+             {first("substation_id", 1)} AS substation_id, {first("voltage_class", 1)} AS voltage_class,
+             {first("phase", 1)} AS phase, {n_kind} AS n_kind, {n_text} AS n_text,
+             CASE WHEN geom_type = 'LineString' THEN
+               list_transform(json_extract(f, '$.geometry.paths[0]')::DOUBLE[][],
+                              lambda v: {{'x': v[1], 'y': v[2]}}) END AS geom
+      FROM good),
+c AS (SELECT *, CASE WHEN n_kind IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                     THEN try_cast(round(try_cast(n_text AS DECIMAL(38,6))) AS INTEGER)
+                     WHEN n_kind = 'VARCHAR' AND regexp_full_match(n_text, '[+-]?[0-9]+')
+                     THEN try_cast(n_text AS INTEGER) END AS customers_served FROM r)
+SELECT poll_id, seq, feeder_id, substation_id, voltage_class, phase, customers_served, geom FROM c
+WHERE feeder_id IS NOT NULL AND feeder_id <> ''
+  AND NOT (n_kind IS NOT NULL AND n_kind <> 'NULL' AND customers_served IS NULL)
+  AND geom_type = 'LineString'
+"""
+
+
+FEEDER_FEED_NORMALIZE_SQL = _feeder_rows_sql()

@@ -48,6 +48,10 @@ CASES = {
     "outage_upsert": (jobs.outage_upsert, merge.OUTAGE_UPSERT_SQL),
     "outage_insert_new": (jobs.outage_insert_new, merge.OUTAGE_INSERT_NEW_SQL),
     "public_changeset": (jobs.public_changeset, merge.PUBLIC_CHANGESET_SQL),
+    "esri_geometry_convert": (jobs.esri_geometry_convert, normalize.ESRI_GEOMETRY_CONVERT_SQL),
+    "feeder_feed_normalize": (jobs.feeder_feed_normalize, normalize.FEEDER_FEED_NORMALIZE_SQL),
+    "feeder_feed_collapse": (jobs.feeder_feed_collapse, merge.FEEDER_FEED_COLLAPSE_SQL),
+    "feeder_upsert": (jobs.feeder_upsert, merge.FEEDER_UPSERT_SQL),
 }
 
 
