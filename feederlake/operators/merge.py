@@ -339,3 +339,44 @@ def _feeder_reference_sql():
 
 
 FEEDER_FEED_COLLAPSE_SQL, FEEDER_UPSERT_SQL = _feeder_reference_sql()
+
+
+# Reference SQL (DuckDB) of restoring active outages whose estimate passed two hours before as_of.
+OUTAGE_RESTORE_SQL = """
+WITH c AS (SELECT DISTINCT * FROM outages),
+hit AS (SELECT *, status = 'active' AND est_restoration < TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 2 HOUR
+                  AS flip FROM c)
+SELECT outage_id, feeder_id, CASE WHEN flip THEN 'restored' ELSE status END AS status, cause_category, crew_notes,
+       started_at, est_restoration,
+       CASE WHEN flip THEN TIMESTAMPTZ '2026-12-01 00:00:00+00' ELSE restored_at END AS restored_at,
+       customers_affected, geom.x AS x, geom.y AS y
+FROM hit
+"""
+
+
+def _invalidation_sql(upsert_sql: str) -> str:
+    band = ("CASE WHEN customers_affected < 50 THEN 'under_50' WHEN customers_affected < 250 THEN '50_250' "
+            "ELSE 'over_250' END")
+    snap = "round_even({v} / 2e-3, 0) * 2e-3 + 0.0"
+    tile = ("least(greatest(floor((lon + 180) / 360 * pow(2, z)), 0), pow(2, z) - 1)::INTEGER AS x, "
+            "least(greatest(floor((1 - ln(tan(radians(least(greatest(lat, -85.0511), 85.0511))) + "
+            "1 / cos(radians(least(greatest(lat, -85.0511), 85.0511)))) / pi()) / 2 * pow(2, z)), 0), "
+            "pow(2, z) - 1)::INTEGER AS y")
+    return f"""
+WITH u AS ({upsert_sql}),
+new AS (SELECT outage_id, status, cause_category, started_at, est_restoration, {band} AS band,
+               {snap.format(v='x')} AS x, {snap.format(v='y')} AS y FROM u WHERE status = 'active'),
+old AS (SELECT outage_id, status, cause_category, started_at, est_restoration, {band} AS band,
+               {snap.format(v='geom.x')} AS x, {snap.format(v='geom.y')} AS y
+        FROM (SELECT DISTINCT * FROM outages) o WHERE status = 'active'),
+d AS (SELECT o.x AS ox, o.y AS oy, n.x AS nx, n.y AS ny
+      FROM old o FULL OUTER JOIN new n ON o.outage_id = n.outage_id
+      WHERE o.outage_id IS NULL OR n.outage_id IS NULL
+         OR (o.status, o.cause_category, o.started_at, o.est_restoration, o.band, o.x, o.y)
+            IS DISTINCT FROM (n.status, n.cause_category, n.started_at, n.est_restoration, n.band, n.x, n.y)),
+p AS (SELECT ox AS lon, oy AS lat FROM d WHERE ox IS NOT NULL UNION ALL SELECT nx, ny FROM d WHERE nx IS NOT NULL)
+SELECT DISTINCT z::INTEGER AS z, {tile} FROM p, (SELECT unnest(range(7, 17)) AS z) zz
+"""
+
+
+TILE_INVALIDATION_SQL = _invalidation_sql(OUTAGE_UPSERT_SQL)

@@ -237,3 +237,18 @@ UNION ALL SELECT 'service_points', count(*)::BIGINT, min(geom.x), min(geom.y), m
   FROM service_points
 UNION ALL SELECT 'outages', count(*)::BIGINT, min(geom.x), min(geom.y), max(geom.x), max(geom.y) FROM outages
 """
+
+
+def _range_sql(x: str, y: str) -> str:
+    return (f"(isnan({x}) OR isnan({y}) OR isinf({x}) OR isinf({y}) OR abs({x}) > 180 OR abs({y}) > 90)")
+
+
+# Reference SQL (DuckDB) of the geometry contract.
+GEOMETRY_CONTRACT_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS layer, 'missing' AS rule, count_if(geom IS NULL)::BIGINT AS violations FROM {t}\n"
+     f"UNION ALL SELECT '{t}', 'out_of_range', count_if(geom IS NOT NULL AND {_range_sql('geom.x', 'geom.y')})::BIGINT"
+     f" FROM {t}" for t in ("substations", "devices", "service_points", "outages")]
+    + ["SELECT 'feeders', 'missing', count_if(geom IS NULL)::BIGINT FROM feeders",
+       "SELECT 'feeders', 'out_of_range', count_if(geom IS NOT NULL AND "
+       f"list_bool_or(list_transform(geom, lambda p: {_range_sql('p.x', 'p.y')})))::BIGINT FROM feeders",
+       "SELECT 'feeders', 'too_few_vertices', count_if(geom IS NOT NULL AND len(geom) < 2)::BIGINT FROM feeders"])

@@ -46,3 +46,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A single-file text folder read back as (line_no, line) in file order."""
     raw = spark.read.text(path).select(F.monotonically_increasing_id().alias("_i"), F.col("value").alias("line"))
     return raw.select(F.row_number().over(Window.orderBy("_i")).cast("int").alias("line_no"), "line")
+
+
+def _cause_summary_csv_sql() -> str:
+    from feederlake.operators.analytics import CAUSE_SUMMARY_SQL
+    header = ",".join(f'"{c}"' for c in CSV_COLUMNS)
+    return f"""
+WITH s AS ({CAUSE_SUMMARY_SQL})
+SELECT 1 AS line_no, '{header}' AS line
+UNION ALL
+SELECT (1 + row_number() OVER (ORDER BY customers DESC, cause_category ASC NULLS LAST))::INTEGER,
+       coalesce('"' || replace(cause_category, '"', '""') || '"', 'NA') || ',' || n || ',' || customers || ','
+       || coalesce(mean_customers::VARCHAR, 'NA') || ',' || n_missing
+FROM s
+"""
+
+
+# Reference SQL (DuckDB) of the cause summary file's lines.
+CAUSE_SUMMARY_CSV_SQL = _cause_summary_csv_sql()

@@ -8,6 +8,7 @@ from feederlake.functions import labels
 from feederlake.operators import analytics as an
 from feederlake.operators import merge, normalize, quality, redact, sequence, spatial, tiles
 from feederlake.plans import jobs, sync
+from feederlake.sinks import reports
 from feederlake.sources import feeds
 from tests.compare import duck, rows_of_duck, rows_of_spark
 
@@ -52,6 +53,11 @@ CASES = {
     "feeder_feed_normalize": (jobs.feeder_feed_normalize, normalize.FEEDER_FEED_NORMALIZE_SQL),
     "feeder_feed_collapse": (jobs.feeder_feed_collapse, merge.FEEDER_FEED_COLLAPSE_SQL),
     "feeder_upsert": (jobs.feeder_upsert, merge.FEEDER_UPSERT_SQL),
+    "geometry_contract": (jobs.geometry_contract, quality.GEOMETRY_CONTRACT_SQL),
+    "outage_restore": (jobs.outage_restore, merge.OUTAGE_RESTORE_SQL),
+    "tile_invalidation": (jobs.tile_invalidation, merge.TILE_INVALIDATION_SQL),
+    "cause_summary_csv": (jobs.cause_summary_csv, reports.CAUSE_SUMMARY_CSV_SQL),
+    "analyst_report": (jobs.analyst_report, an.CAUSE_SUMMARY_SQL),
 }
 
 
