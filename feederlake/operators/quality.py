@@ -138,14 +138,14 @@ def _off_grid(v: Column, grid: float) -> Column:
 
 
 def boundary_audit(published: dict[str, DataFrame], grid: float = PUBLIC_GRID,
-                   layer_names: list[str] | None = None) -> DataFrame:
+                   layer_names: list[str] | None = None, spark=None) -> DataFrame:
     """(layer, rule, violations) for a publication; every count is 0 when it is safe to publish.
 
     `layer_names` lists every layer of the publication when `published` holds
     only the layers still to audit (the others carried over unchanged from an
     audited version).
     """
-    spark = next(iter(published.values())).sparkSession
+    spark = spark or next(iter(published.values())).sparkSession
     out = []
     for layer, allowed in schemas.PUBLIC_LAYERS.items():
         df = published.get(layer)

@@ -3,11 +3,15 @@
 Landed pages are read with Structured Streaming's file source and handled
 in `foreachBatch`. Each micro-batch:
 
-1. appends its pages to a landed-pages table (re-delivered copies are
-   harmless, pages are deduplicated on (poll_id, page_offset));
-2. finds polls that became decidable: failed (a page is not a JSON object or
-   is an error body) or complete (every offset from 0 up to the empty last
-   page has landed), and that the run log does not list yet;
+1. appends its pages to a landed-pages table partitioned by poll, and one
+   small verdict row per page (problem, feature count) to a verdict table;
+   each page body is parsed for its verdict once, when it lands, and
+   re-delivered copies are harmless (both are deduplicated on
+   (poll_id, page_offset));
+2. finds, from the verdicts alone, polls that became decidable: failed (a
+   page is not a JSON object or is an error body) or complete (every offset
+   from 0 up to the empty last page has landed), and that the run log does
+   not list yet; only those polls' partitions of landed pages are read again;
 3. merges the accepted features of the newly complete polls into the merge
    state, which keeps for every value the (poll_id, seq) order of the row
    that set it. A poll that lands late therefore still ranks by poll order,
@@ -46,20 +50,40 @@ def page_stream(spark: SparkSession, folder: str, file_glob: str, files_per_batc
             .parquet(folder))
 
 
-def decidable_polls(landed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """(poll_id, valid, run_at, error) for polls that have failed or fully landed."""
-    parsed = feeds.parse_pages(feeds.dedupe_pages(landed))
-    per = parsed.groupBy("poll_id").agg(
+VERDICT_SCHEMA = ("poll_id long, page_offset long, fetched_at timestamp, problem string, "
+                  "n_features int, error string")
+
+
+def page_verdicts(pages: DataFrame) -> DataFrame:
+    """One small row per landed page: its problem, feature count and error text."""
+    parsed = feeds.parse_pages(pages)
+    msg = F.when(F.col("problem") == "not_json",
+                 F.format_string("page %d: body is not a JSON object", F.col("page_offset"))) \
+           .when(F.col("problem") == "error_body",
+                 F.format_string("page %d: service error %s", F.col("page_offset"), F.col("error_text")))
+    return parsed.select("poll_id", "page_offset", "fetched_at", "problem",
+                         F.col("n_features").cast("int").alias("n_features"), msg.alias("error"))
+
+
+def decidable_polls(verdicts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """(poll_id, valid, run_at, error) for polls that have failed or fully landed.
+
+    Works on page verdicts only (no page bodies): a poll is failed as soon as
+    a bad page has landed, and complete when every offset from 0 to its empty
+    last page has landed.
+    """
+    v = verdicts.dropDuplicates(["poll_id", "page_offset"])
+    per = v.groupBy("poll_id").agg(
         F.bool_or(F.col("problem").isNotNull()).alias("failed"),
         F.min(F.when(F.col("problem").isNull() & (F.col("n_features") == 0), F.col("page_offset"))).alias("last"),
-        F.count("*").alias("pages"))
-    offsets = parsed.join(per.select("poll_id", "last"), "poll_id").where(
-        (F.col("page_offset") <= F.col("last")) & (F.pmod(F.col("page_offset"), F.lit(page_size)) == 0)) \
-        .groupBy("poll_id").agg(F.count("*").alias("filled"))
-    verdicts = feeds.poll_verdicts(parsed)
-    done = (per.join(offsets, "poll_id", "left")
-            .where(F.col("failed") | (F.col("filled") == F.col("last") / page_size + 1)))
-    return verdicts.join(done.select("poll_id"), "poll_id", "left_semi")
+        F.min("fetched_at").alias("run_at"),
+        F.min_by("error", F.when(F.col("problem").isNotNull(), F.col("page_offset"))).alias("error"))
+    filled = (v.join(per.select("poll_id", "last"), "poll_id")
+              .where((F.col("page_offset") <= F.col("last")) & (F.pmod(F.col("page_offset"), F.lit(page_size)) == 0))
+              .groupBy("poll_id").agg(F.count("*").alias("filled")))
+    done = per.join(filled, "poll_id", "left").where(
+        F.col("failed") | (F.coalesce(F.col("filled"), F.lit(0)) == F.col("last") / page_size + 1))
+    return done.select("poll_id", (~F.col("failed")).alias("valid"), "run_at", "error")
 
 
 class _StateTable:
@@ -93,6 +117,7 @@ class FeedSyncStream:
         self.state = _StateTable(spark, f"{work}/state")
         self.log_path = f"{work}/sync_log"
         self.landed_path = f"{work}/landed"
+        self.verdict_path = f"{work}/page_verdicts"
         self.source = OUTAGE_SOURCE if fmt == feeds.GEOJSON else FEEDER_SOURCE
         if self.state.current() is None:
             self.state.write(initial_state, 0)
@@ -127,9 +152,11 @@ class FeedSyncStream:
     # Micro-batch ------------------------------------------------------------
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = self.spark
-        batch.select(*schemas.FEED_PAGES.fieldNames()).write.mode("append").parquet(self.landed_path)
-        landed = spark.read.schema(schemas.FEED_PAGES).parquet(self.landed_path)
-        decided = decidable_polls(landed)
+        batch_pages = batch.select(*schemas.FEED_PAGES.fieldNames())
+        batch_pages.write.mode("append").partitionBy("poll_id").parquet(self.landed_path)
+        page_verdicts(batch_pages).write.mode("append").parquet(self.verdict_path)
+        landed = spark.read.parquet(self.landed_path)
+        decided = decidable_polls(spark.read.schema(VERDICT_SCHEMA).parquet(self.verdict_path))
         logged = read_sync_log(spark, self.log_path).select(F.col("run_id").alias("poll_id"))
         new = decided.join(logged, "poll_id", "left_anti").orderBy("poll_id").collect()
         if not new:

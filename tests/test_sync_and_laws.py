@@ -95,3 +95,33 @@ def test_restoration_durations_against_brute_force(spark):
         below = sum(v < g.median_minutes for v in vals) / len(vals)
         at_or_below = sum(v <= g.median_minutes for v in vals) / len(vals)
         assert below - 0.01 <= 0.5 <= at_or_below + 0.01
+
+
+def test_outage_stream_with_split_late_pages_and_a_restart(spark, tmp_path):
+    """Pages of one poll land in different files, out of poll order, across two runs of the stream."""
+    from feederlake.session import run_dir
+    from feederlake.streaming import sync_stream
+    r = root("sf0.001")
+    pages = read_layer(spark, r, "outage_pages")
+    landing = tmp_path / "landing"
+    part = (F.col("poll_id") + F.col("page_offset") / 1000) % 3
+    for k in (2, 0):
+        pages.where(part == k).coalesce(1).write.parquet(str(landing / f"batch{k}"))
+    work = run_dir(spark, "stream_test")
+    outages, feeders = read_layer(spark, r, "outages"), read_layer(spark, r, "feeders")
+
+    def run():
+        job = sync_stream.outage_stream_job(spark, work, f"{work}/public", outages, feeders)
+        stream = (spark.readStream.schema(pages.schema).option("recursiveFileLookup", "true")
+                  .option("maxFilesPerTrigger", 1).parquet(str(landing)))
+        sync_stream.run_sync_stream(spark, job, stream, f"{work}/checkpoint")
+        return job
+
+    run()
+    pages.where(part == 1).coalesce(1).write.parquet(str(landing / "batch1"))
+    job = run()
+    accepted = normalize.accepted_outages(normalize.outage_feed_triage(feeds.feature_rows(pages, feeds.GEOJSON)),
+                                          keep_run_at=True)
+    one_shot = merge.outage_upsert(distinct_outages(outages), accepted, now_col="run_at")
+    got = merge.outage_state_flat(spark.read.parquet(job.state.current()[1]))
+    assert rows_of_spark(got) == rows_of_spark(one_shot)
