@@ -98,3 +98,33 @@ def test_layer_scan_refuses_a_drifted_file(spark, tmp_path):
     df.write.parquet(str(tmp_path / "outages.parquet"))
     with pytest.raises(SchemaMismatch):
         jobs.layer_scan(spark, str(tmp_path))
+
+
+def test_eta_quantiles_within_rank_tolerance(spark):
+    r = root("sf0.01")
+    enriched = jobs.outage_enrich(spark, r).where("eta_minutes IS NOT NULL").collect()
+    groups = {}
+    for e in enriched:
+        groups.setdefault(e.cause_category, []).append(e.eta_minutes)
+    got = {x.cause_category: x for x in jobs.eta_quantiles(spark, r).collect()}
+    assert set(got) == set(groups)
+    for cause, vals in groups.items():
+        g = got[cause]
+        assert g.n == len(vals)
+        for q, v in ((0.5, g.p50), (0.9, g.p90)):
+            assert v in vals
+            below = sum(x < v for x in vals) / len(vals)
+            at_or_below = sum(x <= v for x in vals) / len(vals)
+            assert below - 0.01 <= q <= at_or_below + 0.01
+
+
+def test_feed_distinct_keys_within_two_percent(spark):
+    r = root("sf0.1")
+    exact = {}
+    for x in jobs.outage_feed_normalize(spark, r).select("poll_id", "outage_id").collect():
+        exact.setdefault(x.poll_id, []).append(x.outage_id)
+    got = {x.poll_id: x for x in jobs.feed_distinct_keys(spark, r).collect()}
+    assert set(got) == set(exact)
+    for poll, ids in exact.items():
+        assert got[poll].n_features == len(ids)
+        assert abs(got[poll].distinct_outages - len(set(ids))) <= 0.02 * len(set(ids))
