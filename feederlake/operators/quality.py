@@ -141,39 +141,36 @@ def boundary_audit(published: dict[str, DataFrame], grid: float = PUBLIC_GRID,
                    layer_names: list[str] | None = None, spark=None) -> DataFrame:
     """(layer, rule, violations) for a publication; every count is 0 when it is safe to publish.
 
+    Each layer is scanned once: rows are grouped by the layer's key (counting
+    rows and rule hits per key, combined map-side), and one global aggregate
+    turns that into the rule totals and the rows of repeated keys.
     `layer_names` lists every layer of the publication when `published` holds
     only the layers still to audit (the others carried over unchanged from an
     audited version).
     """
     spark = spark or next(iter(published.values())).sparkSession
-    out = []
+    rows = []
     for layer, allowed in schemas.PUBLIC_LAYERS.items():
         df = published.get(layer)
         if df is None:
             continue
-        cols_bad = 0 if sorted(df.columns) == sorted(allowed) else 1
-        key = allowed[0]
-        repeated = (df.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1")
-                    .select(F.lit(layer).alias("layer"), F.lit("duplicate_key").alias("rule"), "_n")
-                    .groupBy("layer", "rule").agg(F.sum("_n").cast("long").alias("violations")))
-        no_repeats = spark.createDataFrame([(layer, "duplicate_key", 0)], "layer string, rule string, violations long")
-        dup = (no_repeats.unionByName(repeated).groupBy("layer", "rule")
-               .agg(F.sum("violations").cast("long").alias("violations")))
-        band = F.coalesce(F.col("customers_band").isin(*(OUTAGE_BANDS if layer == "outages_public"
-                                                          else FEEDER_BANDS)), F.lit(False))
+        rows.append((layer, "columns", 0 if sorted(df.columns) == sorted(allowed) else 1))
+        bands = OUTAGE_BANDS if layer == "outages_public" else FEEDER_BANDS
+        rules = [("bad_band", ~F.coalesce(F.col("customers_band").isin(*bands), F.lit(False)))]
         if layer == "outages_public":
             g = F.col("geom")
             rules = [("non_active", F.coalesce(F.col("status"), F.lit("")) != "active"),
                      ("off_grid", g.isNotNull() & (_off_grid(g["x"], grid) | _off_grid(g["y"], grid))),
-                     ("bad_band", ~band)]
-        else:
-            rules = [("bad_band", ~band)]
-        columns = spark.createDataFrame([(layer, "columns", cols_bad)], "layer string, rule string, violations long")
-        out += [columns, _rule_rows(layer, df, rules), dup]
+                     *rules]
+        per_key = df.groupBy(allowed[0]).agg(F.count("*").alias("_n"),
+                                             *[F.count_if(cond).alias(name) for name, cond in rules])
+        totals = per_key.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name, _ in rules],
+                             F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("duplicate_key"))
+        t = totals.first()
+        rows += [(layer, name, int(t[name])) for name, _ in rules] + [(layer, "duplicate_key", int(t["duplicate_key"]))]
     extra = len([k for k in (layer_names or published) if k not in schemas.PUBLIC_LAYERS])
-    out.append(spark.createDataFrame([("publication", "extra_layer", extra)],
-                                     "layer string, rule string, violations long"))
-    return _union(out)
+    rows.append(("publication", "extra_layer", extra))
+    return spark.createDataFrame(rows, "layer string, rule string, violations long")
 
 
 def audit_passes(audit: DataFrame) -> bool:
