@@ -70,9 +70,15 @@ def poll_verdicts(parsed: DataFrame) -> DataFrame:
                  F.min_by(msg, F.when(F.col("problem").isNotNull(), F.col("page_offset"))).alias("error")))
 
 
-def valid_pages(parsed: DataFrame) -> DataFrame:
-    """Parsed pages of valid polls only."""
-    verdicts = poll_verdicts(parsed).where("valid").select("poll_id", "run_at")
+def valid_pages(parsed: DataFrame, verdict_source: DataFrame | None = None) -> DataFrame:
+    """Parsed pages of valid polls only.
+
+    `verdict_source` may be the parsed pages before deduplication: copies
+    are identical, so validity is the same, and the verdicts then need no
+    shuffle of page bodies, only of one small partial row per poll and task.
+    """
+    verdicts = poll_verdicts(verdict_source if verdict_source is not None else parsed) \
+        .where("valid").select("poll_id", "run_at")
     return parsed.join(verdicts, "poll_id")
 
 
@@ -84,7 +90,7 @@ def feature_rows(pages: DataFrame, fmt: str) -> DataFrame:
     single attributes with `attribute`; `attributes_map` gives all of them.
     """
     parsed = parse_pages(dedupe_pages(pages))
-    good = valid_pages(parsed)
+    good = valid_pages(parsed, verdict_source=parse_pages(pages))
     exploded = good.select(
         "poll_id", "page_offset", "run_at",
         F.posexplode(F.try_variant_get(F.col("v"), "$.features", "array<variant>")).alias("pos", "f"))

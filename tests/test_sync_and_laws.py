@@ -125,3 +125,28 @@ def test_outage_stream_with_split_late_pages_and_a_restart(spark, tmp_path):
     one_shot = merge.outage_upsert(distinct_outages(outages), accepted, now_col="run_at")
     got = merge.outage_state_flat(spark.read.parquet(job.state.current()[1]))
     assert rows_of_spark(got) == rows_of_spark(one_shot)
+
+
+def test_outage_sync_run_leaves_the_one_shot_table(spark):
+    """Applying polls one by one (runs, versions, publications) ends where one merge of all polls does."""
+    from feederlake.plans import sync
+    from feederlake.session import run_dir
+    r = root()
+    pages = read_layer(spark, r, "outage_pages")
+    first_polls = [x.poll_id for x in pages.select("poll_id").distinct().orderBy("poll_id").limit(6).collect()]
+    pages = pages.where(F.col("poll_id").isin(first_polls))
+    outages, feeders = read_layer(spark, r, "outages"), read_layer(spark, r, "feeders")
+    work = run_dir(spark, "sync_test")
+    runs = sync.outage_sync_run(spark, pages, outages, feeders, work, f"{work}/public").collect()
+    assert [x.poll_id for x in runs] == sorted(first_polls)
+    log = {x.run_id: x for x in sync.read_sync_log(spark, f"{work}/sync_log").collect()}
+    for run in runs:
+        assert log[run.poll_id].status == ("ok" if run.ok else log[run.poll_id].status)
+        assert run.ok or log[run.poll_id].status.startswith("error: ")
+    last_ok = max(i for i, x in enumerate(runs, start=1) if x.ok)
+    final = spark.read.parquet(f"{work}/tables/v{last_ok:06d}")
+    accepted = normalize.accepted_outages(normalize.outage_feed_triage(feeds.feature_rows(pages, feeds.GEOJSON)),
+                                          keep_run_at=True)
+    one_shot = merge.outage_upsert(distinct_outages(outages), accepted, now_col="run_at")
+    from feederlake.sources.layers import flatten_point
+    assert rows_of_spark(flatten_point(final).select(*merge.OUTAGE_COLUMNS)) == rows_of_spark(one_shot)
