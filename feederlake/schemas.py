@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import types as T
 
-# The reference instant that stands in for "now" in every job of this project.
+# The instant that stands in for "now" in every job of this project.
 AS_OF = dt.datetime(2026, 12, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 SRID = 4326
