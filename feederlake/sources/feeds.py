@@ -192,3 +192,27 @@ UNION ALL SELECT feed, poll_id, page_offset, 'duplicate_landing' FROM v WHERE la
 UNION ALL SELECT v.feed, v.poll_id, v.page_offset, 'short_page' FROM v JOIN l USING (feed, poll_id)
   WHERE v.problem IS NULL AND v.n_features BETWEEN 1 AND 999 AND v.page_offset < l.last_with_features
 """
+
+
+def _feed_read_sql(table: str, key: str) -> str:
+    return f"""
+WITH pages AS (SELECT poll_id, page_offset, any_value(body) AS body FROM {table} GROUP BY poll_id, page_offset),
+pv AS (SELECT *, CASE WHEN coalesce(json_valid(body), false)
+                      THEN json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.error') ELSE false END AS ok
+       FROM pages),
+lists AS (SELECT poll_id, page_offset,
+                 CASE WHEN ok THEN coalesce(json_extract(body, '$.features')::JSON[], []) ELSE [] END AS l
+          FROM pv WHERE poll_id IN (SELECT poll_id FROM pv GROUP BY poll_id HAVING bool_and(ok))),
+f AS (SELECT poll_id, page_offset, unnest(l) AS f, generate_subscripts(l, 1) AS i FROM lists)
+SELECT poll_id, page_offset, (i - 1)::INTEGER AS pos, page_offset + i - 1 AS seq,
+       CASE WHEN json_type(f, '$.{key}') IS NULL OR json_type(f, '$.{key}') = 'NULL' THEN '{{}}'
+            ELSE json_extract(f, '$.{key}')::VARCHAR END AS {key},
+       CASE WHEN json_type(f, '$.geometry') IS NULL OR json_type(f, '$.geometry') = 'NULL' THEN NULL
+            ELSE json_extract(f, '$.geometry')::VARCHAR END AS geometry
+FROM f
+"""
+
+
+# Reference SQL (DuckDB) of the two feed readers; JSON columns compare as parsed values.
+GEOJSON_FEED_READ_SQL = _feed_read_sql("outage_pages", "properties")
+ESRI_FEED_READ_SQL = _feed_read_sql("feeder_pages", "attributes")
