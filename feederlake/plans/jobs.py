@@ -302,7 +302,8 @@ def outages_public_geojson(spark, root):
     props = [F.col("outage_id"), F.col("status"), F.col("cause_category"),
              F.date_format("started_at", iso).alias("started_at"),
              F.date_format("est_restoration", iso).alias("est_restoration"), F.col("customers_band")]
-    return pub.select("outage_id", geojson.feature_json(props, geojson.point_geometry(F.col("geom"))).alias("feature"))
+    geometry = geojson.point_geometry(F.col("geom"), decimals=None)
+    return pub.select("outage_id", geojson.feature_json(props, geometry).alias("feature"))
 
 
 def boundary_audit(spark, root):

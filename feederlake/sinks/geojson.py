@@ -18,12 +18,15 @@ COORD_DECIMALS = 9
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def _coords(p: Column) -> Column:
-    return F.array(F.round(p["x"], COORD_DECIMALS), F.round(p["y"], COORD_DECIMALS))
+def _coords(p: Column, decimals: int | None = COORD_DECIMALS) -> Column:
+    if decimals is None:
+        return F.array(p["x"], p["y"])
+    return F.array(F.round(p["x"], decimals), F.round(p["y"], decimals))
 
 
-def point_geometry(p: Column) -> Column:
-    return F.when(p.isNotNull(), F.struct(F.lit("Point").alias("type"), _coords(p).alias("coordinates")))
+def point_geometry(p: Column, decimals: int | None = COORD_DECIMALS) -> Column:
+    """A GeoJSON Point; `decimals=None` writes the coordinates exactly as stored."""
+    return F.when(p.isNotNull(), F.struct(F.lit("Point").alias("type"), _coords(p, decimals).alias("coordinates")))
 
 
 def line_geometry(line: Column) -> Column:

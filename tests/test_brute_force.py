@@ -128,3 +128,63 @@ def test_feed_distinct_keys_within_two_percent(spark):
     for poll, ids in exact.items():
         assert got[poll].n_features == len(ids)
         assert abs(got[poll].distinct_outages - len(set(ids))) <= 0.02 * len(set(ids))
+
+
+def test_sample_rows_laws(spark):
+    r = root("sf0.01")
+    first = jobs.sample_rows(spark, r).collect()
+    again = jobs.sample_rows(spark, r).collect()
+    stored = {x.service_point_id: x for x in read_layer(spark, r, "service_points").collect()}
+    assert len(first) == min(1000, len(stored))
+    assert len({x.service_point_id for x in first}) == len(first)
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    for x in first:
+        s = stored[x.service_point_id]
+        assert (x.device_id, x.account_number, x.customer_name, x.x, x.y) == (
+            s.device_id, s.account_number, s.customer_name, s.geom.x, s.geom.y)
+
+
+def test_outages_public_geojson_features(spark):
+    import datetime as dt
+    import json
+    r = root("sf0.01")
+    pub = {x.outage_id: x for x in jobs.outages_public(spark, r).collect()}
+    got = {x.outage_id: json.loads(x.feature) for x in jobs.outages_public_geojson(spark, r).collect()}
+    assert set(got) == set(pub)
+    for oid, f in got.items():
+        p = pub[oid]
+        assert f["type"] == "Feature" and f["geometry"] == {"type": "Point", "coordinates": [p.x, p.y]}
+        props = f["properties"]
+        assert set(props) == {"outage_id", "status", "cause_category", "started_at", "est_restoration",
+                              "customers_band"}
+        assert (props["outage_id"], props["status"], props["cause_category"], props["customers_band"]) == (
+            p.outage_id, p.status, p.cause_category, p.customers_band)
+        for k in ("started_at", "est_restoration"):
+            want = getattr(p, k)
+            if want is None:
+                assert props[k] is None
+            else:
+                assert dt.datetime.fromisoformat(props[k]).astimezone(dt.timezone.utc).replace(tzinfo=None) == want
+
+
+def test_network_export_round_trips(spark):
+    import json
+    r = root("sf0.001")
+    got = {}
+    for x in jobs.network_export(spark, r).collect():
+        got.setdefault((x.layer, x.feature_id), []).append(json.loads(x.feature))
+    keys = {"substations": "substation_id", "feeders": "feeder_id", "devices": "device_id",
+            "service_points": "service_point_id"}
+    for layer, key in keys.items():
+        rows = read_layer(spark, r, layer).collect()
+        assert sum(len(v) for (lay, _), v in got.items() if lay == layer) == len(rows)
+        for row in rows:
+            feats = got[(layer, row[key])]
+            f = feats[0]
+            props = {c: row[c] for c in row.__fields__ if c not in ("geom", "last_edited")}
+            assert f["properties"] == props
+            if layer == "feeders":
+                assert f["geometry"]["type"] == "LineString"
+                assert f["geometry"]["coordinates"] == [[round(p.x, 9), round(p.y, 9)] for p in row.geom]
+            else:
+                assert f["geometry"] == {"type": "Point", "coordinates": [round(row.geom.x, 9), round(row.geom.y, 9)]}
