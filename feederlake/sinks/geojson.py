@@ -31,7 +31,7 @@ def point_geometry(p: Column, decimals: int | None = COORD_DECIMALS) -> Column:
 
 def line_geometry(line: Column) -> Column:
     return F.when(line.isNotNull(), F.struct(F.lit("LineString").alias("type"),
-                                             F.transform(line, _coords).alias("coordinates")))
+                                             F.transform(line, lambda p: _coords(p)).alias("coordinates")))
 
 
 def feature_json(properties: list[Column], geometry: Column) -> Column:
