@@ -26,10 +26,15 @@ from feederlake.llm.text_blocks import mix64, text_blocks, word_names, word_span
 from feederlake.session import run_dir
 
 WORDS = 5
+#: Fewest groups that shingles are counted in. Larger sets have more, a power of two with two to four shingles each,
+#: so that unrelated sets of any size stay apart; counts of more groups add up to counts of fewer.
 GROUPS = 64
 LEAF = 32
 #: Blocks and islands above this many documents are cut into slices, and every two slices meet in a task of their own.
 SLICE = 1000
+#: Width of the membership matrices by which sets are compared.
+COLUMNS = 4096
+SLOTS = 1 << 18
 #: A shingle counts as frequent if it is in this share of a sample of the documents.
 SAMPLE, FREQUENT = 64, 1 / 2000
 
@@ -79,7 +84,9 @@ def describe_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         for rows, data, starts in text_blocks(batches):
             text, shingle = shingle_sets(data, starts)
             n = np.bincount(text, minlength=rows.num_rows)
-            counts = np.bincount(text * GROUPS + (shingle % np.uint64(GROUPS)).astype(int), minlength=len(n) * GROUPS)
+            groups = np.maximum(GROUPS, 1 << np.log2(np.maximum(n, 2) / 2).astype(int))
+            ends = np.append(0, np.cumsum(groups))
+            counts = np.bincount(ends[text] + (shingle & (groups[text] - 1).astype(np.uint64)).astype(int), minlength=ends[-1])
             names, first = [], np.cumsum(n) - n
             for salt in (1, 2):
                 name = np.zeros(len(n), np.uint64)
@@ -92,10 +99,11 @@ def describe_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             sizes = np.bincount(text[keep], minlength=len(n))
             keys = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)),
                                             pa.array(shingle[order][keep].view(np.int64)))
-            points = counts.astype("<u4").tobytes()
+            points = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends.astype(np.int32)),
+                                                                 pa.py_buffer(np.minimum(counts, 255).astype(np.uint8))])
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(n), *map(pa.array, names), keys,
-                 pa.array([points[k:k + 4 * GROUPS] for k in range(0, len(points), 4 * GROUPS)], pa.binary())],
+                 points],
                 ["doc_id", "n_shingles", "name_1", "name_2", "keys", "point"])
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
@@ -148,52 +156,107 @@ def similar_points(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, n
     return np.concatenate(left), np.concatenate(right)
 
 
+def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of n rows, the first row that the links (a, b) lead to."""
+    to = np.arange(n)
+    while True:
+        low, before = np.minimum(to[a], to[b]), to.copy()
+        np.minimum.at(to, a, low)
+        np.minimum.at(to, b, low)
+        to = to[to]
+        if (to == before).all():
+            return to
+
+
+def as_links(doc: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """A few links that connect the same documents as all the given ones."""
+    to = smallest_linked(a, b, len(doc))
+    moved = to != np.arange(len(doc))
+    pairs = np.unique(np.sort(np.stack([doc[moved], doc[to[moved]]]), axis=0), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+
+class Points:
+    """Counts per group of many sets, each with its own number of groups."""
+
+    def __init__(self, column: pa.ChunkedArray):
+        raw = column.to_pylist()
+        self.groups = np.array([len(x) for x in raw])
+        self.first = np.cumsum(self.groups) - self.groups
+        self.counts = np.frombuffer(b"".join(raw), np.uint8)
+
+    def at(self, rows: np.ndarray, groups: int) -> np.ndarray:
+        """The points of some rows with so many groups."""
+        out = np.zeros((len(rows), groups), np.int32)
+        for own in np.unique(self.groups[rows]):
+            some = np.flatnonzero(self.groups[rows] == own)
+            places = self.first[rows[some]][:, None] + np.arange(own)
+            out[some] = self.counts[places].reshape(len(some), own // groups, groups).sum(axis=1)
+        return out
+
+    def can_be_similar(self, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether the bound on the overlap of each pair of rows lets them be similar."""
+        fits, common = np.zeros(len(a), dtype=bool), np.minimum(self.groups[a], self.groups[b])
+        for groups in np.unique(common):
+            for some in np.array_split(pairs := np.flatnonzero(common == groups), len(pairs) * int(groups) // 4_000_000 + 1):
+                bound = np.minimum(self.at(a[some], groups), self.at(b[some], groups)).sum(axis=1)
+                fits[some] = 7 * bound >= 3 * (sizes[a[some]] + sizes[b[some]])
+        return fits
+
+
 def candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents of a block that can be similar."""
+    """Links between the documents of a block that can be similar, or are connected by such."""
     for table, starts, _ in whole_groups(batches, "task"):
         doc, n, half = (table.column(c).to_numpy() for c in ("doc_id", "n_shingles", "half"))
-        points = np.frombuffer(b"".join(table.column("point").to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
-        size = np.diff(starts)
-        pairs = [starts[:-1][size == 2] + k for k in (0, 1)]  # most blocks are two documents
-        fits = 7 * np.minimum(points[pairs[0]], points[pairs[1]]).sum(axis=1) >= 3 * (n[pairs[0]] + n[pairs[1]])
-        left, right = [pairs[0][fits]], [pairs[1][fits]]
+        points, size = Points(table.column("point")), np.diff(starts)
+        left, right = [starts[:-1][size == 2]], [starts[:-1][size == 2] + 1]  # most blocks are two documents
         for k in np.flatnonzero(size > 2):
-            a, b = (x + starts[k] for x in similar_points(points[starts[k]:starts[k + 1]], n[starts[k]:starts[k + 1]]))
-            left.append(a)
-            right.append(b)
+            rows = np.arange(starts[k], starts[k + 1])
+            a, b = similar_points(points.at(rows, int(points.groups[rows].min())), n[rows])
+            left.append(rows[a])
+            right.append(rows[b])
         a, b = np.concatenate(left), np.concatenate(right)
         met = (half[a] != half[b]) | (half[a] == 0)  # two slices meet here; each was compared with itself elsewhere
-        pairs = np.unique(np.sort(np.stack([doc[a[met]], doc[b[met]]]), axis=0), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+        a, b = a[met], b[met]
+        fits = points.can_be_similar(a, b, n)
+        yield as_links(doc, a[fits], b[fits])
+
+
+def overlaps(text: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
+    """Number of shingles that every two of n sets have in common, as products of membership matrices."""
+    names, column, times = np.unique(shingle, return_inverse=True, return_counts=True)
+    again = times[column] > 1
+    text, column = text[again], (np.cumsum(times > 1) - 1)[column[again]]
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    both = np.zeros((n, n), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        member = np.zeros((n, COLUMNS if len(column) > COLUMNS else int(column[-1]) + 1), np.float32)
+        member[text[part], column[part] - first] = 1
+        both += member @ member.T
+    return both
 
 
 def exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) that connect the similar documents of an island; pairs connected already aren't compared."""
+    """Links (a, b) that connect the similar documents of an island."""
     for table, starts, _ in whole_groups(batches, "task"):
         doc, half = (table.column(c).to_numpy() for c in ("doc_id", "half"))
-        found = []
+        left, right = [], []
         for first, last in zip(starts.tolist(), starts[1:].tolist(), strict=False):
-            sets, points = [], []
-            for _, data, ends in text_blocks(table.slice(first, last - first).combine_chunks().to_batches()):
+            sets, done = [], 0
+            for rows, data, ends in text_blocks(table.slice(first, last - first).combine_chunks().to_batches()):
                 text, shingle = shingle_sets(data, ends)
-                sets += np.split(shingle, np.searchsorted(text, np.arange(1, len(ends) - 1)))
-            points = np.array([np.bincount((s % np.uint64(GROUPS)).astype(int), minlength=GROUPS) for s in sets])
-            sizes, root = np.array([len(s) for s in sets]), list(range(len(sets)))
-
-            def top(k: int, root: list[int] = root) -> int:
-                while root[k] != k:
-                    root[k] = k = root[root[k]]
-                return k
-
-            for a, b in zip(*(x.tolist() for x in similar_points(points, sizes)), strict=True):
-                if half[first + a] == half[first + b] == 1 or top(a) == top(b):
-                    continue
-                both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                if 100 * both >= 75 * (sizes[a] + sizes[b] - both):
-                    root[top(a)] = top(b)
-                    found.append((doc[first + a], doc[first + b]))
-        pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                sets.append((text + done, shingle))
+                done += rows.num_rows
+            text, shingle = map(np.concatenate, zip(*sets, strict=True))
+            sizes, both = np.bincount(text, minlength=done), overlaps(text, shingle, done)
+            a, b = np.nonzero(100 * both >= 75 * (sizes[:, None] + sizes[None] - both))
+            a, b = a[a < b] + first, b[a < b] + first
+            met = (half[a] != half[b]) | (half[a] == 0)
+            left.append(a[met])
+            right.append(b[met])
+        yield as_links(doc, np.concatenate(left), np.concatenate(right))
 
 
 def in_tasks(members: DataFrame, group: str) -> DataFrame:
@@ -227,7 +290,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     tasks = in_tasks(spark.read.parquet(f"{folder}/blocks").join(sets.select("doc_id", "n_shingles", "point"), "doc_id"), "block")
     islands = connected_components(tasks.mapInArrow(candidate_links, "a long, b long"))
 
-    texts = docs.select("doc_id", "text").join(islands.withColumnRenamed("node", "doc_id"), "doc_id")
+    # Most texts are in no island. They drop out by a hash of their id before the join: never more than SLOTS values.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    members = islands.withColumnRenamed("node", "doc_id")
+    near = docs.select("doc_id", "text").withColumn("slot", slot).join(
+        F.broadcast(members.select(slot.alias("slot")).distinct()), "slot", "left_semi")
+    texts = near.join(members, "doc_id")
     links = in_tasks(texts, "component").select("task", "half", "doc_id", "text").mapInArrow(exact_links, "a long, b long")
     linked = connected_components(links).withColumnRenamed("node", "class_id")
     return (sets.select("doc_id", *name).join(classes, name, "left").join(linked, "class_id", "left")

@@ -180,7 +180,7 @@ def learn_toxicity(sample: list[tuple[str, int]]) -> dict | None:
     # Each toxic sentence stands for its most suspicious word.
     chosen = Counter()
     for text in toxic:
-        for sentence in re.split(r"[.!?\n]", text.lower()):
+        for sentence in re.split(r"[.!?]\s|\n", text.lower()):
             found = [w for w in re.findall(r"\S{3,}", sentence) if w in odds and odds[w] > 1]
             if found:
                 chosen[max(found, key=lambda w: (odds[w], w))] += 1
