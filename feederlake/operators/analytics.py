@@ -63,6 +63,13 @@ def _feeder_keys(feeders: DataFrame, cols: list[str]) -> DataFrame:
     return latest_feeders(feeders.select("feeder_id", "last_edited", *cols)).select("feeder_id", *cols)
 
 
+def _rounded_quotient() -> Column:
+    """s / k in whole numbers, halves to even; a decimal quotient would be rounded twice."""
+    whole, rest = F.expr("CAST((s - pmod(s, k)) DIV k AS BIGINT)"), F.expr("2 * pmod(s, k)")
+    up = (rest > F.col("k")) | ((rest == F.col("k")) & (whole % 2 != 0))
+    return whole + up.cast("long")
+
+
 def cause_summary(outages: DataFrame, feeders: DataFrame) -> DataFrame:
     """Per cause over active outages with a known feeder: count, customers, rounded mean, missing.
 
@@ -76,8 +83,7 @@ def cause_summary(outages: DataFrame, feeders: DataFrame) -> DataFrame:
         "cause_category",
         F.col("n").cast("long").alias("n"),
         F.coalesce(F.col("s"), F.lit(0)).cast("long").alias("customers"),
-        F.when(F.col("k") > 0, F.bround(F.col("s").cast("decimal(38,6)") / F.col("k"), 0)).cast("long")
-         .alias("mean_customers"),
+        F.when(F.col("k") > 0, _rounded_quotient()).alias("mean_customers"),
         (F.col("n") - F.col("k")).cast("long").alias("n_missing"),
     )
 

@@ -2,10 +2,12 @@
 
 `global_row_number` numbers rows 1, 2, 3, ... in a total order without a
 window over the whole table (which would move every row into one task):
-rows are range-partitioned and sorted on the order, numbered within their
-partition, and shifted by the row counts of the partitions before them. The
-per-partition counts are one row per partition, so joining them back is a
-broadcast of a frame whose size is bounded by the partition count.
+rows are range-partitioned and sorted on the order, written once with their
+partition and position, and shifted by the row counts of the partitions before
+them. Counts and rows come from the same written copy, because a second
+partitioning would sample other boundaries. The per-partition counts are one
+row per partition, so joining them back is a broadcast of a frame whose size
+is bounded by the partition count.
 """
 
 from __future__ import annotations
@@ -13,20 +15,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feederlake.session import run_dir
 from feederlake.sources.layers import distinct_service_points, flatten_point, latest_feeders
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "row_no",
-                      partitions: int | None = None) -> DataFrame:
+def global_row_number(df: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
     """`df` with a gapless 1-based row number in the total order `order`.
 
     `order` must be total (end with a key), or ties are numbered arbitrarily.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()) \
-                   .withColumn("_mid", F.monotonically_increasing_id())
+    path = run_dir(spark, "numbered")
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    (ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+     .write.parquet(path))
+    tagged = spark.read.parquet(path)
     # monotonically_increasing_id is (partition index << 33) + position in the partition.
     local = tagged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
     counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))

@@ -352,7 +352,7 @@ def sync_health(spark, root):
 def sync_health_stream(spark, root):
     ensure_utc(spark)
     work = run_dir(spark, "sync_health_stream")
-    rows = health_stream.sync_log_stream(spark, root, "sync_log.parquet")
+    rows = health_stream.sync_log_stream(spark, f"{root}/sync_log.parquet")
     health_stream.run_health_stream(spark, rows, f"{work}/health", f"{work}/checkpoint")
     return health_stream.read_health(spark, f"{work}/health", AS_OF, 180)
 
@@ -490,7 +490,7 @@ def outage_sync_stream(spark, root):
     work = run_dir(spark, "outage_stream")
     job = sync_stream.outage_stream_job(spark, work, f"{work}/public", _t(spark, root, "outages"),
                                         _t(spark, root, "feeders"))
-    pages = sync_stream.page_stream(spark, root, "outage_pages.parquet")
+    pages = sync_stream.page_stream(spark, f"{root}/outage_pages.parquet")
     sync_stream.run_sync_stream(spark, job, pages, f"{work}/checkpoint")
     return flatten_point(job.current_table())
 
@@ -499,7 +499,7 @@ def feeder_sync_stream(spark, root):
     work = run_dir(spark, "feeder_stream")
     job = sync_stream.feeder_stream_job(spark, work, f"{work}/public", _t(spark, root, "feeders"),
                                         _t(spark, root, "outages"))
-    pages = sync_stream.page_stream(spark, root, "feeder_pages.parquet")
+    pages = sync_stream.page_stream(spark, f"{root}/feeder_pages.parquet")
     sync_stream.run_sync_stream(spark, job, pages, f"{work}/checkpoint")
     return job.current_table()
 

@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -38,8 +39,9 @@ def build_session(master: str = "local[*]", app: str = "feederlake",
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Jobs compare instants; the session zone must be UTC."""
+    """Jobs compare instants, so the session zone must be UTC; feeds may repeat a name in a JSON object."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -65,3 +67,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stream_path(path: str) -> str:
+    """The path of a table as a stream source takes it, be the table one file or a folder of part files.
+
+    A stream refuses the plain path of a file, but not a pattern that only this file matches.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from feederlake import schemas
 from feederlake.plans.sync import sync_health_state, sync_health_view
+from feederlake.session import stream_path
 
 POINTER_SCHEMA = "epoch long, path string"
 
 
-def sync_log_stream(spark: SparkSession, folder: str, file_glob: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schemas.SYNC_LOG).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def sync_log_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    return (spark.readStream.schema(schemas.SYNC_LOG)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(stream_path(path)))
 
 
 def run_health_stream(spark: SparkSession, log_rows: DataFrame, out: str, checkpoint: str,

@@ -34,6 +34,7 @@ from pyspark.sql.utils import AnalysisException
 from feederlake import schemas
 from feederlake.operators import merge, normalize, redact
 from feederlake.plans.sync import FEEDER_SOURCE, OUTAGE_SOURCE, log_event, read_sync_log
+from feederlake.session import stream_path
 from feederlake.sinks.publish import publish
 from feederlake.sources import feeds
 from feederlake.sources.layers import distinct_outages, latest_feeders
@@ -42,12 +43,11 @@ STATE_POINTER_SCHEMA = "version long, path string"
 PAGE_SIZE = 1000
 
 
-def page_stream(spark: SparkSession, folder: str, file_glob: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed feed pages in `folder` (files matching `file_glob`) as a stream."""
+def page_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """Landed feed pages as a stream; `path` is a table, one file or a folder of part files."""
     return (spark.readStream.schema(schemas.FEED_PAGES)
-            .option("pathGlobFilter", file_glob)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(stream_path(path)))
 
 
 VERDICT_SCHEMA = ("poll_id long, page_offset long, fetched_at timestamp, problem string, "
