@@ -46,8 +46,11 @@ class Fingerprints:
 
 
 def known_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces whose name comes again. role 1: repeated as a whole; 0: to be compared; 2: repeated, and compared with."""
-    for table, starts, _ in whole_groups(batches, "name", 500_000):
+    """Pieces whose name comes again. role 1: repeated as a whole; 0: to be compared; 2: repeated, and compared with.
+
+    Parts of a large group don't know each other's pieces, so there every extent keeps one piece to compare with.
+    """
+    for table, starts, part in whole_groups(batches, "name", 500_000):
         rows = {c: table.column(c).to_numpy() for c in ("name", "extent", "doc_id", "start", "n")}
         group = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
         order = np.lexsort((rows["extent"], group))
@@ -55,8 +58,8 @@ def known_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fresh = np.append(True, (extent[1:] != extent[:-1]) | (group[1:] != group[:-1]))
         same = np.diff(np.append(np.flatnonzero(fresh), len(fresh)))[np.cumsum(fresh) - 1]
         kinds = np.bincount(group[fresh])[group]
-        role = np.where(same == 1, 0, np.where(fresh & (kinds > 1), 2, 1))
-        keep = np.diff(starts)[group] > 1
+        role = np.where(same == 1, 0, np.where(fresh & (part | (kinds > 1)), 2, 1))
+        keep = part | (np.diff(starts)[group] > 1)
         yield pa.RecordBatch.from_arrays([*(pa.array(rows[c][order][keep]) for c in ("name", "doc_id", "start", "n")),
                                           pa.array(role[keep])], ["name", "doc_id", "start", "n", "role"])
 
