@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederlake.llm.repeated_windows import Fingerprints, covered_units, pieces_by_anchor, repeated_windows, window_starts
-from feederlake.llm.text_blocks import mix64, text_blocks
+from feederlake.llm.repeated_windows import (BLOCK_BYTES, Fingerprints, covered_units, pieces_by_anchor, repeated_windows,
+                                             window_starts)
+from feederlake.llm.text_blocks import text_blocks
 
 WINDOW = 400
 #: Bytes of a suffix's Lyndon prefix that name its group.
@@ -30,7 +31,7 @@ STRETCH, PLACE_BITS = 1 << 20, 22
 
 
 def byte_units(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return mix64(data.astype(np.uint64) + np.uint64(1 << 40)), starts
+    return data, starts
 
 
 def smallest_suffix(order: np.ndarray, width: int) -> np.ndarray:
@@ -64,7 +65,7 @@ def lyndon_pieces(units: np.ndarray, first: np.ndarray) -> tuple:
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept, the bytes outside repeated strings."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, starts in text_blocks(batches):
+        for rows, data, starts in text_blocks(batches, BLOCK_BYTES):
             gone = covered_units(rows.column("spans"), starts, WINDOW)
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
@@ -77,7 +78,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
                  pa.array([kept[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)], pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return repeated_windows(docs, WINDOW, byte_units, lyndon_pieces).mapInArrow(
+    return repeated_windows(docs, WINDOW, np.uint8, byte_units, lyndon_pieces).mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -103,7 +103,7 @@ def remove_repeated_phrases(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(first)), pa.array(np.diff(removed)),
                                               pa.array(text, pa.string())], ["doc_id", "n_words", "n_removed", "clean_text"])
 
-    return repeated_windows(docs, WINDOW, word_units, recompressed_pieces).mapInArrow(
+    return repeated_windows(docs, WINDOW, np.uint64, word_units, recompressed_pieces).mapInArrow(
         remove, "doc_id long, n_words long, n_removed long, clean_text string")
 
 

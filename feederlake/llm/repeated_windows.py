@@ -23,15 +23,21 @@ from feederlake.llm.text_blocks import mix64, text_blocks
 from feederlake.session import run_dir
 
 BASE = 0x9E3779B97F4A7C15
+#: Bytes of text, and windows, that a task works on at a time; a longer text or a larger group comes by itself.
+BLOCK_BYTES = 1 << 19
+BLOCK_WINDOWS = 1 << 19
 
 
 class Fingerprints:
-    """64-bit names of any stretches of a sequence of scrambled units, each from two look-ups."""
+    """64-bit names of any stretches of a sequence of units (bytes, or names of words), each from two look-ups."""
+
+    of_byte = mix64(np.arange(256, dtype=np.uint64) + np.uint64(1 << 40))
 
     powers = np.ones(1, np.uint64)
     inverse = np.ones(1, np.uint64)
 
     def __init__(self, units: np.ndarray):
+        units = self.of_byte[units] if units.dtype == np.uint8 else units
         if len(self.powers) <= len(units):
             size = 2 * len(units) + 1024
             step = np.full(size, BASE, np.uint64)
@@ -64,12 +70,21 @@ def known_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(role[keep])], ["name", "doc_id", "start", "n", "role"])
 
 
-def equal_windows(window: int) -> Callable:
+def parts_by_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Whole groups of pieces, about BLOCK_WINDOWS windows at a time."""
+    for table, starts, _ in whole_groups(batches, "name"):
+        upto = np.append(0, np.cumsum(table.column("n").to_numpy()))[starts]
+        cuts = np.unique([*np.searchsorted(upto, np.arange(0, upto[-1], BLOCK_WINDOWS)), len(starts) - 1])
+        for a, b in zip(starts[cuts].tolist(), starts[cuts[1:]].tolist(), strict=False):
+            yield table.slice(a, b - a)
+
+
+def equal_windows(window: int, unit: type) -> Callable:
     """Compares pieces of one name window by window; yields the repeated windows of role 0 as (doc_id, start, n)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _, _ in whole_groups(batches, "name"):
+        for table in parts_by_windows(batches):
             name, doc, start, n, role = (table.column(c).to_numpy() for c in ("name", "doc_id", "start", "n", "role"))
-            units = np.frombuffer(b"".join(table.column("units").to_pylist()), np.uint64)
+            units = np.frombuffer(b"".join(table.column("units").to_pylist()), unit)
             first = np.cumsum(n + window - 1) - (n + window - 1)
             piece, step = np.repeat(np.arange(len(n)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             at = first[piece] + step
@@ -87,17 +102,17 @@ def equal_windows(window: int) -> Callable:
     return compare
 
 
-def repeated_windows(docs: DataFrame, window: int, units_of: Callable, pieces_of: Callable) -> DataFrame:
+def repeated_windows(docs: DataFrame, window: int, unit: type, units_of: Callable, pieces_of: Callable) -> DataFrame:
     """doc_id, text and `spans` (start, n), the runs of repeated windows of every document.
 
-    `units_of(data, starts)` gives the scrambled units of a block and each text's first one; `pieces_of(units,
-    starts)` the pieces, with places counted in the block.
+    `units_of(data, starts)` gives the units of a block, of type `unit`, and each text's first one;
+    `pieces_of(units, starts)` the pieces, with places counted in the block.
     """
     folder = run_dir(docs.sparkSession, "windows")
     docs = docs.where("doc_id is not null").select("doc_id", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, starts in text_blocks(batches):
+        for rows, data, starts in text_blocks(batches, BLOCK_BYTES):
             units, first = units_of(data, starts)
             name, extent, start, n = pieces_of(units, first)
             text = np.searchsorted(first, start, side="right") - 1
@@ -107,7 +122,7 @@ def repeated_windows(docs: DataFrame, window: int, units_of: Callable, pieces_of
                 ["name", "extent", "doc_id", "start", "n"])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, starts in text_blocks(batches):
+        for rows, data, starts in text_blocks(batches, BLOCK_BYTES):
             units, first = units_of(data, starts)
             pieces = rows.column("pieces")
             text = np.repeat(np.arange(len(rows)), np.diff(pieces.offsets.to_numpy()))
@@ -125,7 +140,7 @@ def repeated_windows(docs: DataFrame, window: int, units_of: Callable, pieces_of
     open_ = known.where("role <> 1").groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "n", "role")).alias("pieces"))
     compared = (docs.join(open_, "doc_id").mapInArrow(
         fetch, "name long, doc_id long, start int, n int, role long, units binary")
-        .repartition("name").sortWithinPartitions("name").mapInArrow(equal_windows(window), "doc_id long, start long, n long"))
+        .repartition("name").sortWithinPartitions("name").mapInArrow(equal_windows(window, unit), "doc_id long, start long, n long"))
     spans = known.where("role > 0").select("doc_id", F.col("start").cast("long"), F.col("n").cast("long")).unionByName(compared)
     return docs.join(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans")), "doc_id", "left")
 
