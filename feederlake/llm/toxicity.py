@@ -202,9 +202,8 @@ def learn_toxicity(sample: list[tuple[str, int]]) -> dict | None:
             hard = np.argsort(-word_scores(*spans, weights, bias), kind="stable")[:CLEAN_WORDS // 4]
             x = np.vstack([x, similarities([others[i] for i in hard], landmarks) @ root])
     model = {"weights": weights, "bias": bias}
-    raw = [t.encode() for t, _ in sample]
-    starts = np.cumsum([0, *map(len, raw)])
-    features = text_features(np.frombuffer(b"".join(raw), np.uint8), starts, model)
+    texts = pa.RecordBatch.from_arrays([pa.array([t for t, _ in sample], pa.string())], ["text"])
+    features = np.vstack([text_features(data, starts, model) for _, data, starts in text_blocks([texts], BLOCK_BYTES)])
     return model | {"texts": fit_logistic(features, np.array([float(label) for _, label in sample]))}
 
 
