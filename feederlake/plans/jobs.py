@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feederlake import schemas
 from feederlake.functions import labels
 from feederlake.operators import analytics as an
-from feederlake.operators import merge, normalize, quality, redact, sequence, spatial, tiles
+from feederlake.operators import merge, normalize, quality, redact, reliability, sequence, spatial, tiles
 from feederlake.operators.simplify import simplify_lines as _simplify
 from feederlake.plans import sync
 from feederlake.session import ensure_utc, run_dir
@@ -130,6 +130,35 @@ def restoration_durations(spark, root):
     return an.restoration_durations(_t(spark, root, "outages"))
 
 
+def feeder_reliability_indices(spark, root):
+    """How often and how long the average customer of each substation was without power last month."""
+    return reliability.feeder_reliability_indices(_t(spark, root, "interruptions"), _t(spark, root, "outages"),
+                                                  latest_feeders(_t(spark, root, "feeders")))
+
+
+def restoration_curve(spark, root):
+    """Customers without power, hour by hour over last month."""
+    return reliability.restoration_curve(_t(spark, root, "interruptions"))
+
+
+def outage_history(spark, root):
+    """How each outage's reported values changed from poll to poll."""
+    triaged = normalize.outage_feed_triage(_outage_features(spark, root))
+    return reliability.outage_history(normalize.accepted_outages(triaged, keep_run_at=True))
+
+
+def vanished_outages(spark, root):
+    """Outages still stored as active that the source no longer lists; the parsed feed is written once and read twice."""
+    path = f"{run_dir(spark, 'vanished_outages')}/features"
+    normalize.outage_feed_triage(_outage_features(spark, root)).write.parquet(path)
+    features = spark.read.parquet(path)
+    stored = merge.outage_upsert(distinct_outages(_t(spark, root, "outages")), features.where("reason is null"), AS_OF)
+    pages = _t(spark, root, "outage_pages")
+    skipped = feeds.feed_page_check(pages, "outage").where("problem = 'short_page'").select("poll_id")
+    complete = feeds.poll_verdicts(feeds.parse_pages(pages)).where("valid").join(skipped, "poll_id", "left_anti")
+    return reliability.vanished_outages(stored, features, complete)
+
+
 def ops_dashboard(spark, root):
     """Indicators, outages by cause and the formatted crew list from one enriched set.
 

@@ -75,6 +75,14 @@ OUTAGES = T.StructType([
     _f("geom", POINT, meta=geom_meta("Point")),
 ])
 
+INTERRUPTIONS = T.StructType([
+    _f("interruption_id", T.StringType()),
+    _f("outage_id", T.StringType()),
+    _f("customers", T.IntegerType()),
+    _f("interrupted_at", T.TimestampType()),
+    _f("restored_at", T.TimestampType()),
+])
+
 FEED_PAGES = T.StructType([
     _f("poll_id", T.LongType()),
     _f("page_offset", T.LongType()),
@@ -97,6 +105,7 @@ LAYERS = {
     "devices": DEVICES,
     "service_points": SERVICE_POINTS,
     "outages": OUTAGES,
+    "interruptions": INTERRUPTIONS,
     "outage_pages": FEED_PAGES,
     "feeder_pages": FEED_PAGES,
     "sync_log": SYNC_LOG,

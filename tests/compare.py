@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ["substations", "feeders", "devices", "service_points", "outages", "outage_pages", "feeder_pages",
+TABLES = ["substations", "feeders", "devices", "service_points", "outages", "interruptions", "outage_pages", "feeder_pages",
           "sync_log"]
 
 

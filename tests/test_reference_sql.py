@@ -6,7 +6,7 @@ import pytest
 
 from feederlake.functions import labels
 from feederlake.operators import analytics as an
-from feederlake.operators import merge, normalize, quality, redact, sequence, spatial, tiles
+from feederlake.operators import merge, normalize, quality, redact, reliability, sequence, spatial, tiles
 from feederlake.plans import jobs, sync
 from feederlake.sinks import reports
 from feederlake.sources import feeds
@@ -57,6 +57,8 @@ CASES = {
     "outage_restore": (jobs.outage_restore, merge.OUTAGE_RESTORE_SQL),
     "tile_invalidation": (jobs.tile_invalidation, merge.TILE_INVALIDATION_SQL),
     "cause_summary_csv": (jobs.cause_summary_csv, reports.CAUSE_SUMMARY_CSV_SQL),
+    "feeder_reliability_indices": (jobs.feeder_reliability_indices, reliability.FEEDER_RELIABILITY_INDICES_SQL),
+    "restoration_curve": (jobs.restoration_curve, reliability.RESTORATION_CURVE_SQL),
     "analyst_report": (jobs.analyst_report, an.CAUSE_SUMMARY_SQL),
 }
 
