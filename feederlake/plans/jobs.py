@@ -489,14 +489,14 @@ EXPORT_KEYS = {"substations": "substation_id", "feeders": "feeder_id", "devices"
                "service_points": "service_point_id"}
 
 
-def network_export(spark, root, shard_size: int = 50_000):
+def network_export(spark, root, shard_bytes: int = geojson.SHARD_BYTES):
     """The four network layers as GeoJSON FeatureCollection shards, read back."""
     out = f"{run_dir(spark, 'network_export')}/geojson"
     feats = None
     for layer, key in EXPORT_KEYS.items():
         f = geojson.layer_features(_t(spark, root, layer), layer, key, line=(layer == "feeders"))
         feats = f if feats is None else feats.unionByName(f)
-    geojson.write_feature_collections(feats, out, shard_size)
+    geojson.write_feature_collections(feats, out, shard_bytes)
     return geojson.read_feature_collections(spark, out, EXPORT_KEYS)
 
 

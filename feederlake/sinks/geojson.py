@@ -1,6 +1,6 @@
 """GeoJSON output: features as JSON text and bounded FeatureCollection shards.
 
-A layer is written as FeatureCollections of at most `shard_size` features
+A layer is written as FeatureCollections of about `shard_bytes` bytes
 each, one collection per line of text (feature JSON never holds a raw line
 break). Features are assigned to shards by a hash of their key, and
 each shard is assembled in one task, so no task or driver ever holds more
@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COORD_DECIMALS = 9
+#: Far below the largest JSON value that Spark parses, as shards filled by hash vary in size.
+SHARD_BYTES = 16 << 20
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -49,11 +51,11 @@ def layer_features(df: DataFrame, layer: str, key: str, exclude: tuple[str, ...]
                      feature_json(props, geom).alias("feature"))
 
 
-def write_feature_collections(features: DataFrame, path: str, shard_size: int = 50_000) -> None:
+def write_feature_collections(features: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> None:
     """Write (layer, feature_id, feature) as FeatureCollection shards, one folder per layer."""
-    counts = {r["layer"]: r["n"] for r in features.groupBy("layer").agg(F.count("*").alias("n")).collect()}
-    shards = F.create_map(*[x for layer, n in counts.items()
-                            for x in (F.lit(layer), F.lit(max(1, math.ceil(n / shard_size))))])
+    sizes = {r["layer"]: r["n"] for r in features.groupBy("layer").agg(F.sum(F.octet_length("feature")).alias("n")).collect()}
+    shards = F.create_map(*[x for layer, n in sizes.items()
+                            for x in (F.lit(layer), F.lit(max(1, math.ceil(n / shard_bytes))))])
     tagged = features.withColumn(
         "shard", F.pmod(F.xxhash64("feature_id"), F.element_at(shards, F.col("layer"))))
     collections = (tagged.groupBy("layer", "shard")
@@ -66,10 +68,10 @@ def write_feature_collections(features: DataFrame, path: str, shard_size: int =
 def read_feature_collections(spark: SparkSession, path: str, keys: dict[str, str]) -> DataFrame:
     """FeatureCollection files read back as (layer, feature_id, feature).
 
-    `keys` names each layer's key property, which becomes feature_id.
+    `keys` names each layer's key property, which becomes feature_id. A shard that can't be parsed is an error.
     """
     files = spark.read.text(path)
-    v = F.try_parse_json(F.col("value"))
+    v = F.parse_json(F.col("value"))
     feats = files.select("layer", F.explode(F.try_variant_get(v, "$.features", "array<variant>")).alias("f"))
     key = F.lit(None).cast("string")
     for layer, k in keys.items():

@@ -7,7 +7,8 @@ partition per range, and each range is fetched on an executor. Pages are
 requested in object-id order and a range is filled completely: when the
 service returns fewer features than asked (a server-side cap), the next
 request starts after the last feature received instead of skipping to the
-next multiple of the page size. The final, empty page of the poll is
+next multiple of the page size. The last range goes on until a page is
+empty, so features added during the poll are landed; the empty page is
 landed too, so the landed pages look exactly like a serial poll's.
 
 Options: `url` (layer endpoint), `format` ('json' for Esri JSON, 'geojson'),
@@ -89,8 +90,8 @@ class FeatureServiceReader(DataSourceReader):
     def read(self, partition: OffsetRange):
         poll_id = int(self.options.get("poll_id", 0))
         offset = partition.start
-        while offset < partition.stop:
-            want = min(self.page_size, partition.stop - offset)
+        while partition.last or offset < partition.stop:
+            want = self.page_size if partition.last else min(self.page_size, partition.stop - offset)
             body = self.source.fetch(self.options, self._params(resultOffset=offset, resultRecordCount=want))
             yield (poll_id, offset, dt.datetime.now(dt.timezone.utc), body)
             try:
@@ -100,9 +101,6 @@ class FeatureServiceReader(DataSourceReader):
             if got == 0:
                 return
             offset += got
-        if partition.last:
-            body = self.source.fetch(self.options, self._params(resultOffset=offset, resultRecordCount=self.page_size))
-            yield (poll_id, offset, dt.datetime.now(dt.timezone.utc), body)
 
 
 def register(spark, source_class=FeatureServiceSource) -> None:
