@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from feederlake.session import run_dir
+
 LEVELS = ("domain", "language", "source")
 #: Order values are dealt to this many ranges per leaf; only the range in which a prefix ends is sorted.
 RANGES = 4096
@@ -67,6 +69,9 @@ def mix_sources(docs: DataFrame, domain: Column, weights: Mapping[tuple, float],
         "doc_id", domain.alias("domain"), F.coalesce("lang", F.lit("unknown")).alias("language"),
         F.coalesce("source", F.lit("unknown")).alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("n_tokens"))
+    folder = run_dir(spark, "mix")
+    sized.write.parquet(folder)  # so that the texts are read and counted once
+    sized = spark.read.parquet(folder)
     leaf = list(LEVELS)
     # One row per leaf of the weight tree comes to the driver, never more than there are sources.
     tokens = {tuple(r[k] for k in leaf): r["n"] for r in sized.groupBy(leaf).agg(F.sum("n_tokens").alias("n")).collect()}
