@@ -60,29 +60,34 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round joins every node's neighbours to the smallest of them, first the larger ones and then the
     smaller ones, until all nodes of a component hang on its smallest node. The links of each round are
-    written to the shared folder.
+    written to the shared folder. Links that already have this form need no round.
     """
     spark, folder = links.sparkSession, run_dir(links.sparkSession, "components")
 
-    def stored(df: DataFrame, name: str) -> tuple[DataFrame, tuple]:
+    def stored(df: DataFrame, name: str) -> DataFrame:
         df.distinct().write.parquet(f"{folder}/{name}")
-        df = spark.read.parquet(f"{folder}/{name}")
-        return df, tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        return spark.read.parquet(f"{folder}/{name}")
 
     def star(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) with the smallest of a and its b's."""
         least = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         return pairs.join(least, "a")
 
-    now, state = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "0")
-    for k in range(1, 100):
+    def finished(pairs: DataFrame) -> bool:
+        """Whether every node has either one smaller neighbour or only larger ones."""
+        ends = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+                                              F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end"))
+        nodes = ends.groupBy("end.node").agg(F.sum("end.up").alias("ups"), F.min("end.up").alias("least"))
+        return nodes.where("ups > 1 or ups > least").isEmpty()
+
+    now = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "0")
+    k = 0
+    while not finished(now):
+        k += 1
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = star(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         smaller = star(larger.where("a <> b").distinct())
         pairs = smaller.select("b", "least").unionByName(smaller.select(F.col("a").alias("b"), "least"))
-        before = state
-        now, state = stored(pairs.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")), str(k))
-        if state == before:
-            break
+        now = stored(pairs.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")), str(k))
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

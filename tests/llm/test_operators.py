@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feederlake.llm import (byte_bpe, byte_dedup, digest_index, language_id, phrase_dedup, quality_grades, quality_rules,
                             shingle_join, source_mix, toxicity)
+from feederlake.llm.sorted_groups import connected_components
 from feederlake.session import run_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, slot int, key string"
@@ -103,6 +104,17 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty, monkeypatch):
     assert shingle_join.near_duplicates(empty).count() == 0
 
 
+def test_components_of_chains_stars_and_rings(spark):
+    chain = [(k, k + 1) for k in range(0, 20)]
+    star = [(50, k) for k in range(30, 50)]
+    ring = [(k, k % 10 + 61) for k in range(61, 71)]
+    links = chain[::-1] + star + ring + [(90, 91), (91, 90), (95, 95)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == ({k: 0 for k in range(21)} | {k: 30 for k in range(30, 51)} | {k: 61 for k in range(61, 71)}
+                   | {90: 90, 91: 90})
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_exact_copies_and_a_second_batch(spark, docs, texts, empty):
     index = run_dir(spark, "test-index")
     got = {r.doc_id: r for r in digest_index.deduplicate(docs, index).collect()}
