@@ -9,15 +9,17 @@ in `foreachBatch`. Each micro-batch:
    re-delivered copies are harmless (both are deduplicated on
    (poll_id, page_offset));
 2. finds, from the verdicts alone, polls that became decidable: failed (a
-   page is not a JSON object or is an error body) or complete (every offset
-   from 0 up to the empty last page has landed), and that the run log does
+   page is not a JSON object or is an error body) or complete (every page
+   from offset 0 up to the empty last one has landed), and that the run log does
    not list yet; only those polls' partitions of landed pages are read again;
 3. merges the accepted features of the newly complete polls into the merge
    state, which keeps for every value the (poll_id, seq) order of the row
    that set it. A poll that lands late therefore still ranks by poll order,
    and replaying a poll changes nothing;
-4. writes the new state version, republishes the public layer behind the
-   privacy audit, quarantines rejected features and logs one run per poll.
+4. quarantines rejected features, writes the new state version, republishes
+   the public layer behind the privacy audit, and only then makes the new
+   state current and logs one run per poll. A refused publication leaves
+   both the state and the published layers as they were.
 
 No watermark is used: a late 'restored' update must never be dropped. The
 streaming checkpoint records which files were consumed, so a restart
@@ -27,19 +29,22 @@ idempotent even if a batch is replayed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.window import Window
 
 from feederlake import schemas
 from feederlake.operators import merge, normalize, redact
-from feederlake.plans.sync import FEEDER_SOURCE, OUTAGE_SOURCE, log_event, read_sync_log
+from feederlake.plans.sync import (FEEDER_SOURCE, OUTAGE_SOURCE, append_quarantine, carried_layer, log_event, log_events,
+                                   read_sync_log)
 from feederlake.session import stream_path
 from feederlake.sinks.publish import publish
+from feederlake.sinks.versions import VersionedTable
 from feederlake.sources import feeds
 from feederlake.sources.layers import distinct_outages, latest_feeders
 
-STATE_POINTER_SCHEMA = "version long, path string"
 PAGE_SIZE = 1000
 
 
@@ -68,44 +73,25 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
 def decidable_polls(verdicts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """(poll_id, valid, run_at, error) for polls that have failed or fully landed.
 
-    Works on page verdicts only (no page bodies): a poll is failed as soon as
-    a bad page has landed, and complete when every offset from 0 to its empty
-    last page has landed.
+    Works on page verdicts only (no page bodies): a poll is failed as soon as a bad page has landed, and complete
+    when no page is missing between offset 0 and its empty last page. If all offsets are multiples of `page_size`,
+    pages are that far apart, however many features they hold; else each page starts where the one before it ended.
     """
     v = verdicts.dropDuplicates(["poll_id", "page_offset"])
-    per = v.groupBy("poll_id").agg(
+    ahead = F.lead("page_offset").over(Window.partitionBy("poll_id").orderBy("page_offset")) - F.col("page_offset")
+    offset = F.col("page_offset")
+    per = v.withColumn("ahead", ahead).groupBy("poll_id").agg(
         F.bool_or(F.col("problem").isNotNull()).alias("failed"),
-        F.min(F.when(F.col("problem").isNull() & (F.col("n_features") == 0), F.col("page_offset"))).alias("last"),
+        F.min(offset).alias("first"),
+        F.min(F.when(F.col("problem").isNull() & (F.col("n_features") == 0), offset)).alias("last"),
+        F.min(F.when(offset % page_size != 0, offset)).alias("uneven"),
+        F.min(F.when(~F.col("ahead").eqNullSafe(F.lit(page_size)), offset)).alias("even_gap"),
+        F.min(F.when(~F.col("ahead").eqNullSafe(F.col("n_features")), offset)).alias("gap"),
         F.min("fetched_at").alias("run_at"),
-        F.min_by("error", F.when(F.col("problem").isNotNull(), F.col("page_offset"))).alias("error"))
-    filled = (v.join(per.select("poll_id", "last"), "poll_id")
-              .where((F.col("page_offset") <= F.col("last")) & (F.pmod(F.col("page_offset"), F.lit(page_size)) == 0))
-              .groupBy("poll_id").agg(F.count("*").alias("filled")))
-    done = per.join(filled, "poll_id", "left").where(
-        F.col("failed") | (F.coalesce(F.col("filled"), F.lit(0)) == F.col("last") / page_size + 1))
-    return done.select("poll_id", (~F.col("failed")).alias("valid"), "run_at", "error")
-
-
-class _StateTable:
-    """Versioned merge state with an append-only pointer table."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-
-    def current(self) -> tuple[int, str] | None:
-        try:
-            ptr = self.spark.read.schema(STATE_POINTER_SCHEMA).parquet(f"{self.root}/_pointers")
-            row = ptr.orderBy(F.desc("version")).first()
-        except AnalysisException:
-            return None
-        return None if row is None else (row["version"], row["path"])
-
-    def write(self, df: DataFrame, version: int) -> str:
-        path = f"{self.root}/v{version:06d}"
-        df.write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(version, path)], STATE_POINTER_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(f"{self.root}/_pointers")
-        return path
+        F.min_by("error", F.when(F.col("problem").isNotNull(), offset)).alias("error"))
+    gap = F.when(F.col("uneven") <= F.col("last"), F.col("gap")).otherwise(F.col("even_gap"))
+    complete = (F.col("first") == 0) & (F.coalesce(gap, F.col("last")) >= F.col("last"))
+    return per.where(F.col("failed") | complete).select("poll_id", (~F.col("failed")).alias("valid"), "run_at", "error")
 
 
 class FeedSyncStream:
@@ -114,19 +100,14 @@ class FeedSyncStream:
     def __init__(self, spark: SparkSession, work: str, public_root: str, fmt: str,
                  initial_state: DataFrame, other_layer: tuple[str, DataFrame]):
         self.spark, self.work, self.public_root, self.fmt = spark, work, public_root, fmt
-        self.state = _StateTable(spark, f"{work}/state")
+        self.state = VersionedTable(spark, f"{work}/state")
         self.log_path = f"{work}/sync_log"
         self.landed_path = f"{work}/landed"
         self.verdict_path = f"{work}/page_verdicts"
         self.source = OUTAGE_SOURCE if fmt == feeds.GEOJSON else FEEDER_SOURCE
         if self.state.current() is None:
-            self.state.write(initial_state, 0)
-        name, df = other_layer
-        self.other_name, self.other_path = name, f"{work}/{name}"
-        try:
-            spark.read.parquet(self.other_path).limit(1).collect()
-        except AnalysisException:
-            df.write.mode("overwrite").parquet(self.other_path)
+            self.state.commit(0, self.state.write(initial_state, 0))
+        self.other_name, self.other_layer = other_layer
 
     # Format-specific steps -------------------------------------------------
     def _triage(self, rows: DataFrame) -> DataFrame:
@@ -145,9 +126,10 @@ class FeedSyncStream:
         return merge.feeder_state_table(state)
 
     def _public(self, table: DataFrame) -> dict:
+        other = carried_layer(self.spark, self.public_root, self.other_name, self.other_layer, self.work)
         if self.fmt == feeds.GEOJSON:
-            return {"outages_public": redact.outages_public(table, dedupe=False), self.other_name: self.other_path}
-        return {"feeders_public": redact.feeders_public(table, latest=False), self.other_name: self.other_path}
+            return {"outages_public": redact.outages_public(table, dedupe=False), self.other_name: other}
+        return {"feeders_public": redact.feeders_public(table, latest=False), self.other_name: other}
 
     # Micro-batch ------------------------------------------------------------
     def process(self, batch: DataFrame, epoch_id: int) -> None:
@@ -176,21 +158,21 @@ class FeedSyncStream:
             return
         pages = landed.where(F.col("poll_id").isin(valid_ids))
         triaged = self._triage(feeds.feature_rows(pages, self.fmt))
-        staged_path = f"{self.work}/staged/epoch={epoch_id}"
-        triaged.write.mode("overwrite").parquet(staged_path)
+        staged_path = f"{self.work}/staged/{epoch_id}-{uuid.uuid4().hex[:8]}"
+        triaged.write.parquet(staged_path)
         staged = spark.read.parquet(staged_path)
-        staged.where(F.col("reason").isNotNull()).select("poll_id", "seq", "reason") \
-            .write.mode("append").parquet(f"{self.work}/quarantine")
+        append_quarantine(staged.where(F.col("reason").isNotNull()), self.work)
         accepted = staged.where(F.col("reason").isNull())
         counts = {r["poll_id"]: r["n"] for r in accepted.groupBy("poll_id").agg(F.count("*").alias("n")).collect()}
         version, path = self.state.current()
         new_path = self.state.write(self._merge(spark.read.parquet(path), accepted), version + 1)
         published, _, _ = publish(spark, self.public_root, self._public(self.table(spark.read.parquet(new_path))))
-        for r in new:
-            if r["valid"]:
-                status = "ok" if published else "error: publication refused by the privacy audit"
-                log_event(spark, self.log_path, r["poll_id"], 0, r["run_at"], r["run_at"], self.source,
-                          int(counts.get(r["poll_id"], 0)), status)
+        if published:
+            self.state.commit(version + 1, new_path)
+        status = "ok" if published else "error: publication refused by the privacy audit"
+        log_events(spark, self.log_path, [
+            (r["poll_id"], 0, r["run_at"], r["run_at"], self.source,
+             int(counts.get(r["poll_id"], 0)) if published else 0, status) for r in new if r["valid"]])
 
     def current_table(self) -> DataFrame:
         _, path = self.state.current()
