@@ -9,7 +9,6 @@ from feederlake import schemas
 from feederlake.plans import sync
 from feederlake.session import ensure_utc, run_dir
 from feederlake.sinks.publish import read_published
-from feederlake.sinks.versions import VersionedTable
 from feederlake.sources.layers import read_layer
 from feederlake.streaming import sync_stream
 from tests.compare import rows_of_spark
@@ -29,7 +28,7 @@ def first_polls(pages, n):
 
 
 def stored(spark, work, source):
-    return rows_of_spark(spark.read.parquet(VersionedTable(spark, f"{work}/{source}_table").current()[1]))
+    return rows_of_spark(sync.current_table(spark, work, source))
 
 
 def test_runs_go_on_from_the_last_one_and_share_a_publication(spark, tables):

@@ -44,11 +44,13 @@ def test_sync_run_logs_every_poll_and_counts_accepted_features(spark):
     runs = {x.poll_id: x for x in jobs.feeder_sync_run(spark, r).collect()}
     pages = read_layer(spark, r, "feeder_pages")
     verdicts = {x.poll_id: x.valid for x in feeds.poll_verdicts(feeds.parse_pages(pages)).collect()}
+    for x in normalize.unsupported_geometry_polls(feeds.feature_rows(pages, feeds.ESRI)).collect():
+        verdicts[x.poll_id] = False
     assert set(runs) == set(verdicts)
     counts = {x.poll_id: x.n for x in jobs.feeder_feed_normalize(spark, r).groupBy("poll_id")
               .agg(F.count("*").alias("n")).collect()}
     for p, run in runs.items():
-        assert run.ok == verdicts[p] or not run.ok
+        assert run.ok == verdicts[p]
         assert run.rows_upserted == (counts.get(p, 0) if run.ok else 0)
 
 
@@ -140,11 +142,11 @@ def test_outage_sync_run_leaves_the_one_shot_table(spark):
     runs = sync.outage_sync_run(spark, pages, outages, feeders, work, f"{work}/public").collect()
     assert [x.poll_id for x in runs] == sorted(first_polls)
     log = {x.run_id: x for x in sync.read_sync_log(spark, f"{work}/sync_log").collect()}
+    valid = {x.poll_id: x.valid for x in feeds.poll_verdicts(feeds.parse_pages(pages)).collect()}
     for run in runs:
-        assert log[run.poll_id].status == ("ok" if run.ok else log[run.poll_id].status)
-        assert run.ok or log[run.poll_id].status.startswith("error: ")
-    last_ok = max(i for i, x in enumerate(runs, start=1) if x.ok)
-    final = spark.read.parquet(f"{work}/tables/v{last_ok:06d}")
+        assert run.ok == valid[run.poll_id]
+        assert log[run.poll_id].status == "ok" if run.ok else log[run.poll_id].status.startswith("error: ")
+    final = sync.current_table(spark, work, sync.OUTAGE_SOURCE)
     accepted = normalize.accepted_outages(normalize.outage_feed_triage(feeds.feature_rows(pages, feeds.GEOJSON)),
                                           keep_run_at=True)
     one_shot = merge.outage_upsert(distinct_outages(outages), accepted, now_col="run_at")
