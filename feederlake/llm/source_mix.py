@@ -6,8 +6,8 @@ parent can't fill reaches the parent's own siblings. Each leaf then takes whole
 for the rest, the first documents of one more epoch in a seeded order, until the leaf's tokens are reached.
 
 Defined results: missing texts have no tokens and take no budget; missing languages and sources are leaves of
-their own (`unknown`); nodes without a weight have weight 1, and nodes of weight 0 get nothing; repeated rows
-are taken one by one, in the order of the whole row. The last document of a prefix may pass the budget.
+their own (`unknown`); nodes without a weight have the one that their parent states for all others, or else 1,
+and nodes of weight 0 get nothing; repeated rows are taken one by one, in the order of the whole row. The last document of a prefix may pass the budget.
 """
 
 from __future__ import annotations
@@ -40,13 +40,18 @@ def share_out(budget: float, rooms: Mapping, weights: Mapping) -> dict:
     return given
 
 
+def weight_of(node: tuple, weights: Mapping[tuple, float]) -> float:
+    """The node's own weight, or the one under its parent's path and None, which holds for all others."""
+    return weights.get(node, weights.get((*node[:-1], None), 1.0))
+
+
 def leaf_budgets(tokens: Mapping[tuple, int], weights: Mapping[tuple, float], budget: float,
                  max_epochs: int) -> dict[tuple, float]:
     """Token budget of every leaf; `tokens` and `weights` are keyed by paths such as ("web", "en", "src1")."""
     rooms: dict[tuple, float] = defaultdict(float)
     children: dict[tuple, set] = defaultdict(set)
     for leaf, n in tokens.items():
-        usable = all(weights.get(leaf[:k], 1.0) > 0 for k in range(1, len(leaf) + 1))
+        usable = all(weight_of(leaf[:k], weights) > 0 for k in range(1, len(leaf) + 1))
         for k in range(len(leaf) + 1):
             rooms[leaf[:k]] += n * max_epochs * usable
             if k:
@@ -54,7 +59,7 @@ def leaf_budgets(tokens: Mapping[tuple, int], weights: Mapping[tuple, float], bu
     given = {(): min(float(budget), rooms[()])}
     for _ in LEVELS:
         given = {child: part for node, own in given.items() for child, part in share_out(
-            own, {c: rooms[c] for c in children[node]}, {c: weights.get(c, 1.0) for c in children[node]}).items()}
+            own, {c: rooms[c] for c in children[node]}, {c: weight_of(c, weights) for c in children[node]}).items()}
     return given
 
 
@@ -99,11 +104,12 @@ def mix_sources(docs: DataFrame, domain: Column, weights: Mapping[tuple, float],
         "doc_id", *leaf, "n_tokens", (F.col("epochs") + F.col("taken").cast("int")).alias("copies"))
 
 
-#: Sources by domain, and the targets of the production mix: curated text above its share, English at half.
+#: Sources by domain, and the targets of the production mix: curated text above its share, English at half of the
+#: named languages. Texts without a language, and those in each other language, get a tenth of English.
 CRAWL_SOURCES = ("src0",)
 WEIGHTS = {("crawl",): 0.4, ("curated",): 0.6} | {
     (domain, language): weight for domain in ("crawl", "curated")
-    for language, weight in {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, "unknown": 0.0}.items()}
+    for language, weight in {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, "unknown": 0.05, None: 0.05}.items()}
 
 
 def domain_of(source: Column) -> Column:

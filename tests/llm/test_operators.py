@@ -176,6 +176,16 @@ def test_mix_takes_whole_epochs_and_a_prefix(docs, texts, empty):
     assert source_mix.mix_documents(empty).count() == 0
 
 
+def test_mix_keeps_documents_without_a_listed_language(spark):
+    # Made-up documents: most in English, a few without a language or in one that has no weight of its own.
+    rows = [(k, "some words " * 20, {0: None, 1: "it"}.get(k, "en"), "src1", None, 1, "k") for k in range(100)]
+    got = source_mix.mix_documents(spark.createDataFrame(rows, SCHEMA), max_epochs=1).collect()
+    assert {r.doc_id for r in got if r.language != "en" and r.copies == 1} == {0, 1}
+    tokens = {("curated", language, "src1"): 1000 for language in ("en", "it", "unknown")}
+    budgets = source_mix.leaf_budgets(tokens, source_mix.WEIGHTS, 600, 1)
+    assert budgets == pytest.approx(dict(zip(tokens, (500, 50, 50), strict=True)))
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts in two invented languages; some hold an invented insult, also with characters put in."""
