@@ -26,7 +26,9 @@ MAX_REPEATED_PERCENT = 50
 MIN_KEPT_PERCENT = 50
 #: Menus and link lists: three or more of these separators, and one in every 40 characters at least.
 SEPARATORS = "|»›•·"
-#: Notices that sites and software repeat on every page, in lower case.
+#: Notices that sites and software repeat on every page, in lower case; a line is one of them if the phrases make up
+#: one in NOTICE_EVERY of its characters at least. A longer line only mentions them.
+NOTICE_EVERY = 8
 BOILERPLATE = ("all rights reserved", "terms of service", "terms of use", "privacy policy", "accept cookies",
                "accept all cookies", "enable javascript", "lorem ipsum", "permission is hereby granted",
                "licensed under the")
@@ -76,9 +78,15 @@ def crowded(line: Column, marks: str, every: int) -> Column:
     return bind(n, lambda x: (x >= 3) & (x * every >= F.length(line)))
 
 
+def is_notice(line: Column) -> Column:
+    """Whether notices make up enough of the line, which is in lower case; only lines that hold one are measured."""
+    found = reduce(or_, (F.contains(line, F.lit(phrase)) for phrase in BOILERPLATE))
+    rest = F.length(F.regexp_replace(line, "|".join(BOILERPLATE), ""))
+    return F.when(found, (F.length(line) - rest) * NOTICE_EVERY >= F.length(line)).otherwise(False)
+
+
 def good_line(line: Column) -> Column:
-    notice = bind(F.lower(line), lambda x: reduce(or_, (F.contains(x, F.lit(phrase)) for phrase in BOILERPLATE)))
-    return ~(crowded(line, SEPARATORS, 40) | crowded(line, BROKEN_MARKS, 15) | notice)
+    return ~(crowded(line, SEPARATORS, 40) | crowded(line, BROKEN_MARKS, 15) | bind(F.lower(line), is_notice))
 
 
 def n_letters(text: Column) -> Column:

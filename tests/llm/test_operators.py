@@ -146,6 +146,17 @@ def test_quality_figures_and_columns(docs, texts, empty):
     assert quality_rules.apply_quality_rules(empty).count() == 0
 
 
+def test_a_notice_goes_and_a_mention_stays(spark):
+    # Made-up articles: one long line that mentions a notice, and short notices of their own.
+    rng = random.Random(5)
+    article = " ".join("".join(rng.choices("abcde", k=6)) for _ in range(200))
+    mention = f"{article} Their Privacy Policy changed. {article[::-1]}"
+    notices = "All rights reserved.\nThis work is licensed under the GNU General Public License, version 3."
+    rows = [(1, mention), (2, f"{mention}\n{notices}"), (3, notices)]
+    kept = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: mention, 2: mention}
+
+
 def test_bpe_equals_a_reference_encoder_and_round_trips(docs, texts, empty):
     tiktoken = pytest.importorskip("tiktoken")
     path = byte_bpe.default_vocabulary()
