@@ -3,7 +3,9 @@
 An operator cuts each text's windows into pieces: neighbouring windows that share an anchor, a stretch of text
 inside all of them that depends on a window's own content alone. Equal windows so have anchors of one name,
 and only pieces whose anchor's name comes again can hold a repeat. Equal pieces are repeats as a whole; where
-pieces of one name differ, their texts meet in one task, which compares them window by window.
+pieces of one name differ, their texts meet in one task, which compares them window by window. If these texts are
+too large for a task, as around a passage that very many documents share, each window's fingerprint is counted
+by itself, so that the work is spread over all tasks.
 
 A piece is (name, extent, start, n): names of the anchor and of the text under all its windows, the first
 window's place and the number of windows.
@@ -26,6 +28,8 @@ BASE = 0x9E3779B97F4A7C15
 #: Bytes of text, and windows, that a task works on at a time; a longer text or a larger group comes by itself.
 BLOCK_BYTES = 1 << 19
 BLOCK_WINDOWS = 1 << 19
+#: Units of text up to which the differing pieces of one name meet in one task.
+GROUP_UNITS = 1 << 21
 
 
 class Fingerprints:
@@ -51,23 +55,34 @@ class Fingerprints:
         return mix64((self.sums[end] - self.sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
 
 
-def known_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def known_pieces(window: int, group_units: int) -> Callable:
     """Pieces whose name comes again. role 1: repeated as a whole; 0: to be compared; 2: repeated, and compared with.
 
     Parts of a large group don't know each other's pieces, so there every extent keeps one piece to compare with.
+    `spread` marks all pieces of the names whose texts to compare may pass `group_units`.
     """
-    for table, starts, part in whole_groups(batches, "name", 500_000):
-        rows = {c: table.column(c).to_numpy() for c in ("name", "extent", "doc_id", "start", "n")}
-        group = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-        order = np.lexsort((rows["extent"], group))
-        extent, group = rows["extent"][order], group[order]
-        fresh = np.append(True, (extent[1:] != extent[:-1]) | (group[1:] != group[:-1]))
-        same = np.diff(np.append(np.flatnonzero(fresh), len(fresh)))[np.cumsum(fresh) - 1]
-        kinds = np.bincount(group[fresh])[group]
-        role = np.where(same == 1, 0, np.where(fresh & (part | (kinds > 1)), 2, 1))
-        keep = part | (np.diff(starts)[group] > 1)
-        yield pa.RecordBatch.from_arrays([*(pa.array(rows[c][order][keep]) for c in ("name", "doc_id", "start", "n")),
-                                          pa.array(role[keep])], ["name", "doc_id", "start", "n", "role"])
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts, part in whole_groups(batches, "name", 500_000):
+            rows = {c: table.column(c).to_numpy() for c in ("name", "extent", "doc_id", "start", "n")}
+            group = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+            order = np.lexsort((rows["extent"], group))
+            extent, group = rows["extent"][order], group[order]
+            fresh = np.append(True, (extent[1:] != extent[:-1]) | (group[1:] != group[:-1]))
+            same = np.diff(np.append(np.flatnonzero(fresh), len(fresh)))[np.cumsum(fresh) - 1]
+            kinds = np.bincount(group[fresh])[group]
+            role = np.where(same == 1, 0, np.where(fresh & (part | (kinds > 1)), 2, 1))
+            units = np.bincount(group, np.where(role == 1, 0, rows["n"][order] + window - 1))[group]
+            keep = part | (np.diff(starts)[group] > 1)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(rows[c][order][keep]) for c in ("name", "doc_id", "start", "n")), pa.array(role[keep]),
+                 pa.array((part | (units > group_units))[keep])], ["name", "doc_id", "start", "n", "role", "spread"])
+    return known
+
+
+def each_window(first: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece, step in the piece and place of every window, for pieces of `n` windows that begin at `first`."""
+    piece, step = np.repeat(np.arange(len(n)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return piece, step, first[piece] + step
 
 
 def parts_by_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -85,9 +100,7 @@ def equal_windows(window: int, unit: type) -> Callable:
         for table in parts_by_windows(batches):
             name, doc, start, n, role = (table.column(c).to_numpy() for c in ("name", "doc_id", "start", "n", "role"))
             units = np.frombuffer(b"".join(table.column("units").to_pylist()), unit)
-            first = np.cumsum(n + window - 1) - (n + window - 1)
-            piece, step = np.repeat(np.arange(len(n)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            at = first[piece] + step
+            piece, step, at = each_window(np.cumsum(n + window - 1) - (n + window - 1), n)
             print_ = mix64(Fingerprints(units).of(at, at + window) + name[piece].view(np.uint64))
             order = np.argsort(print_, kind="stable")
             equal = print_[order][1:] == print_[order][:-1]
@@ -121,27 +134,49 @@ def repeated_windows(docs: DataFrame, window: int, unit: type, units_of: Callabl
                  pa.array((start - first[text]).astype(np.int32)), pa.array(n.astype(np.int32))],
                 ["name", "extent", "doc_id", "start", "n"])
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for rows, data, starts in text_blocks(batches, BLOCK_BYTES):
             units, first = units_of(data, starts)
             pieces = rows.column("pieces")
             text = np.repeat(np.arange(len(rows)), np.diff(pieces.offsets.to_numpy()))
             name, start, n, role = (pieces.flatten().field(k).to_numpy() for k in range(4))
-            begin = (first[text] + start).tolist()
+            yield units, first[text] + start, rows.column("doc_id").take(pa.array(text)), name, start, n, role
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for units, begin, doc, name, start, n, role in pieces_in(batches):
+            texts = [units[b:b + k + window - 1].tobytes() for b, k in zip(begin.tolist(), n.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(name), rows.column("doc_id").take(pa.array(text)), pa.array(start), pa.array(n), pa.array(role),
-                 pa.array([units[b:b + k + window - 1].tobytes() for b, k in zip(begin, n.tolist(), strict=True)], pa.binary())],
+                [pa.array(name), doc, pa.array(start), pa.array(n), pa.array(role), pa.array(texts, pa.binary())],
                 ["name", "doc_id", "start", "n", "role", "units"])
 
+    def name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for units, begin, doc, name, start, n, role in pieces_in(batches):
+            piece, step, at = each_window(begin, n)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(name[piece]), pa.array(Fingerprints(units).of(at, at + window).view(np.int64)),
+                 doc.take(pa.array(piece)), pa.array((start[piece] + step).astype(np.int32)), pa.array(role[piece] == 0)],
+                ["name", "print", "doc_id", "start", "open"])
+
+    def with_texts(pieces: DataFrame) -> DataFrame:
+        return docs.join(pieces.groupBy("doc_id").agg(
+            F.collect_list(F.struct("name", "start", "n", "role")).alias("pieces")), "doc_id")
+
     pieces = docs.mapInArrow(cut, "name long, extent long, doc_id long, start int, n int")
     (pieces.repartition("name").sortWithinPartitions("name")
-     .mapInArrow(known_pieces, "name long, doc_id long, start int, n int, role long").write.parquet(f"{folder}/pieces"))
+     .mapInArrow(known_pieces(window, GROUP_UNITS), "name long, doc_id long, start int, n int, role long, spread boolean")
+     .write.parquet(f"{folder}/pieces"))
     known = docs.sparkSession.read.parquet(f"{folder}/pieces")
-    open_ = known.where("role <> 1").groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "n", "role")).alias("pieces"))
-    compared = (docs.join(open_, "doc_id").mapInArrow(
+    compared = (with_texts(known.where("role <> 1 and not spread")).mapInArrow(
         fetch, "name long, doc_id long, start int, n int, role long, units binary")
         .repartition("name").sortWithinPartitions("name").mapInArrow(equal_windows(window, unit), "doc_id long, start long, n long"))
     spans = known.where("role > 0").select("doc_id", F.col("start").cast("long"), F.col("n").cast("long")).unionByName(compared)
+    spread = known.where("role <> 1 and spread")
+    if not spread.isEmpty():
+        # Named twice rather than written: in one plan with the other joins, the texts are shuffled only once.
+        windows = with_texts(spread).mapInArrow(name_windows, "name long, print long, doc_id long, start int, open boolean")
+        again = windows.groupBy("name", "print").agg(F.count("*").alias("times")).where("times > 1")
+        spans = spans.unionByName(windows.where("open").join(again, ["name", "print"], "left_semi").select(
+            "doc_id", F.col("start").cast("long"), F.lit(1).cast("long").alias("n")))
     return docs.join(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans")), "doc_id", "left")
 
 

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feederlake.llm import (byte_bpe, byte_dedup, digest_index, language_id, phrase_dedup, quality_grades, quality_rules,
-                            shingle_join, source_mix, toxicity)
+                            repeated_windows, shingle_join, source_mix, toxicity)
 from feederlake.llm.sorted_groups import connected_components
 from feederlake.session import run_dir
 
@@ -85,6 +85,29 @@ def test_repeated_bytes_go(docs, texts, empty):
     assert byte_dedup.remove_repeated_bytes(empty).count() == 0
 
 
+def test_no_task_compares_more_text_of_one_name_than_set(docs, texts, monkeypatch):
+    limit, compare = 3000, repeated_windows.equal_windows
+
+    def watched(window, unit):
+        def run(batches):
+            def checked():
+                units = Counter()
+                for batch in batches:
+                    for name, n in zip(batch.column("name").to_pylist(), batch.column("n").to_pylist(), strict=True):
+                        units[name] += n + window - 1
+                        assert units[name] <= limit
+                    yield batch
+            return compare(window, unit)(checked())
+        return run
+
+    monkeypatch.setattr(repeated_windows, "equal_windows", watched)
+    monkeypatch.setattr(repeated_windows, "GROUP_UNITS", limit, raising=False)
+    test_repeated_bytes_go(docs, texts, docs.limit(0))
+    monkeypatch.setattr(repeated_windows, "GROUP_UNITS", 0)  # every window counted by itself
+    test_repeated_bytes_go(docs, texts, docs.limit(0))
+    test_repeated_phrases_go(docs, texts, docs.limit(0))
+
+
 def test_near_duplicates_match_all_pairs(docs, texts, empty, monkeypatch):
     sets = []
     for t in texts:
