@@ -1,9 +1,7 @@
-"""Removing repeated byte strings, found through suffix groups by Lyndon prefix.
+"""Removing repeated byte strings, found through anchors that depend on a string's own content.
 
-Suffixes are ordered by the names of the short strings they begin with. The longest Lyndon prefix of a suffix
-reaches to the next smaller suffix; where it is long, the suffix is the smallest of all that begin near it.
-Every 400-byte string is anchored at its smallest suffix, and suffixes with one Lyndon prefix form a group.
-Groups meet in one task each, where equal members are found by name, without renaming anything again.
+Every 400-byte string is anchored at the place inside it whose next 8 bytes have the smallest hash. Strings with
+the same 64 bytes at their anchors form a group, and only members of one group are compared.
 
 Defined results: missing texts are empty; matches never cross texts; every whole text is read; repeated rows
 are repeats of each other; documents without an id are left out.
@@ -23,7 +21,7 @@ from feederlake.llm.repeated_windows import (BLOCK_BYTES, Fingerprints, covered_
 from feederlake.llm.text_blocks import text_blocks
 
 WINDOW = 400
-#: Bytes of a suffix's Lyndon prefix that name its group.
+#: Bytes at an anchor that name its group.
 PREFIX = 64
 ORDER_BYTES = 8
 #: Places handled at a time; their numbers fit in the low bits below.
