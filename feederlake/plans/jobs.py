@@ -21,7 +21,7 @@ from feederlake.operators.simplify import simplify_lines as _simplify
 from feederlake.plans import sync
 from feederlake.session import ensure_utc, run_dir
 from feederlake.sinks import geojson, reports
-from feederlake.sinks.publish import publish
+from feederlake.sinks.publish import publish, read_layer_version
 from feederlake.sources import feeds
 from feederlake.sources.layers import (
     distinct_outages, flatten_point, latest_feeders, layer_scan as _layer_scan, read_layer)
@@ -344,15 +344,11 @@ def boundary_audit(spark, root):
 def public_publish(spark, root):
     """Publish both public layers as a new version behind the audit; report rows per layer."""
     out = run_dir(spark, "public")
-    published, paths, _ = publish(spark, out, {
+    published, version, _ = publish(spark, out, {
         "outages_public": redact.outages_public(_t(spark, root, "outages")),
         "feeders_public": redact.feeders_public(_t(spark, root, "feeders"))})
-    counts = [spark.read.parquet(p).select(F.lit(name).alias("layer")) for name, p in paths.items()]
-    union = counts[0]
-    for c in counts[1:]:
-        union = union.unionByName(c)
-    return union.groupBy("layer").agg(F.count("*").cast("long").alias("rows")) \
-        .withColumn("published", F.lit(published))
+    return spark.createDataFrame([(layer, version.rows(layer) or 0, published) for layer in schemas.PUBLIC_LAYERS],
+                                 "layer string, rows long, published boolean")
 
 
 # ---------------------------------------------------------------------------
@@ -451,13 +447,12 @@ def tile_outage_counts(spark, root):
 def tile_build(spark, root):
     """Publish both layers, then tile them; the pyramid is written partitioned by layer and z."""
     out = run_dir(spark, "tiles")
-    published, paths, _ = publish(spark, f"{out}/public", {
+    published, version, _ = publish(spark, f"{out}/public", {
         "outages_public": redact.outages_public(_t(spark, root, "outages")),
         "feeders_public": redact.feeders_public(_t(spark, root, "feeders"))})
     if not published:
         raise RuntimeError("public layers failed the privacy audit; no tiles built")
-    op = spark.read.parquet(paths["outages_public"])
-    fp = spark.read.parquet(paths["feeders_public"])
+    op, fp = (read_layer_version(spark, version, layer) for layer in ("outages_public", "feeders_public"))
     pts = tiles.point_tiles(op, "outage_id").select(
         F.lit("outages_public").alias("layer"), "z", "x", "y", F.col("outage_id").alias("feature_id"))
     lines = tiles.line_tiles(fp, "feeder_id").select(
@@ -515,6 +510,13 @@ def feeder_sync_run(spark, root):
                                 _t(spark, root, "outages"), work, f"{work}/public")
 
 
+def lake_sync(spark, root):
+    """Both feeds' polls applied to one lake, run by run."""
+    work = run_dir(spark, "lake_sync")
+    return sync.lake_sync(spark, *[_t(spark, root, name) for name in ("outage_pages", "feeder_pages", "outages", "feeders")],
+                          work, f"{work}/public")
+
+
 def outage_sync_stream(spark, root):
     work = run_dir(spark, "outage_stream")
     job = sync_stream.outage_stream_job(spark, work, f"{work}/public", _t(spark, root, "outages"),

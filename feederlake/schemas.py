@@ -146,6 +146,14 @@ PUBLIC_LAYERS = {
     "feeders_public": FEEDERS_PUBLIC_COLUMNS,
 }
 
+PUBLIC_SCHEMAS = {
+    "outages_public": T.StructType([
+        *[OUTAGES[c] for c in ("outage_id", "status", "cause_category", "started_at", "est_restoration")],
+        _f("customers_band", T.StringType()), OUTAGES["geom"]]),
+    "feeders_public": T.StructType([
+        FEEDERS["feeder_id"], FEEDERS["voltage_class"], _f("customers_band", T.StringType()), FEEDERS["last_edited"], FEEDERS["geom"]]),
+}
+
 # Band labels of the public layers, lowest first.
 OUTAGE_BANDS = ["under_50", "50_250", "over_250"]
 FEEDER_BANDS = ["under_500", "500_1500", "over_1500"]

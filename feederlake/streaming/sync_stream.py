@@ -12,12 +12,12 @@ in `foreachBatch`. Each micro-batch:
    page is not a JSON object or is an error body) or complete (every page
    from offset 0 up to the empty last one has landed), and that the run log does
    not list yet; only those polls' partitions of landed pages are read again;
-3. merges the accepted features of the newly complete polls into the merge
-   state, which keeps for every value the (poll_id, seq) order of the row
-   that set it. A poll that lands late therefore still ranks by poll order,
+3. merges the accepted features of the newly complete polls into the buckets
+   that they touch of the merge state, which keeps for every value the
+   (poll_id, seq) order of the row that set it. A poll that lands late therefore still ranks by poll order,
    and replaying a poll changes nothing;
 4. quarantines rejected features, writes the new state version, republishes
-   the public layer behind the privacy audit, and only then makes the new
+   the same buckets of the public layer behind the privacy audit, and only then makes the new
    state current and logs one run per poll. A refused publication leaves
    both the state and the published layers as they were.
 
@@ -37,11 +37,11 @@ from pyspark.sql.window import Window
 
 from feederlake import schemas
 from feederlake.operators import merge, normalize, redact
-from feederlake.plans.sync import (FEEDER_SOURCE, OUTAGE_SOURCE, append_quarantine, carried_layer, log_event, log_events,
+from feederlake.plans.sync import (FEEDER_SOURCE, OUTAGE_SOURCE, append_quarantine, log_event, log_events,
                                    read_sync_log)
 from feederlake.session import stream_path
-from feederlake.sinks.publish import publish
-from feederlake.sinks.versions import VersionedTable
+from feederlake.sinks.publish import current_publication, publish
+from feederlake.sinks.versions import VersionedTable, changed, number_of_buckets, touched_buckets
 from feederlake.sources import feeds
 from feederlake.sources.layers import distinct_outages, latest_feeders
 
@@ -100,13 +100,14 @@ class FeedSyncStream:
     def __init__(self, spark: SparkSession, work: str, public_root: str, fmt: str,
                  initial_state: DataFrame, other_layer: tuple[str, DataFrame]):
         self.spark, self.work, self.public_root, self.fmt = spark, work, public_root, fmt
-        self.state = VersionedTable(spark, f"{work}/state")
+        self.layer, key = ("outages_public", "outage_id") if fmt == feeds.GEOJSON else ("feeders_public", "feeder_id")
+        self.state = VersionedTable(spark, f"{work}/state", key, initial_state.schema)
         self.log_path = f"{work}/sync_log"
         self.landed_path = f"{work}/landed"
         self.verdict_path = f"{work}/page_verdicts"
         self.source = OUTAGE_SOURCE if fmt == feeds.GEOJSON else FEEDER_SOURCE
         if self.state.current() is None:
-            self.state.commit(0, self.state.write(initial_state, 0))
+            self.state.commit(0, self.state.write(initial_state))
         self.other_name, self.other_layer = other_layer
 
     # Format-specific steps -------------------------------------------------
@@ -125,11 +126,20 @@ class FeedSyncStream:
             return merge.outages_table(merge.outage_state_flat(state))
         return merge.feeder_state_table(state)
 
-    def _public(self, table: DataFrame) -> dict:
-        other = carried_layer(self.spark, self.public_root, self.other_name, self.other_layer, self.work)
+    def _public(self, table: DataFrame) -> DataFrame:
         if self.fmt == feeds.GEOJSON:
-            return {"outages_public": redact.outages_public(table, dedupe=False), self.other_name: other}
-        return {"feeders_public": redact.feeders_public(table, latest=False), self.other_name: other}
+            return redact.outages_public(table, dedupe=False)
+        return redact.feeders_public(table, latest=False)
+
+    def _publish(self, parts: dict, touched: list[int]) -> bool:
+        """Publishes the touched buckets; what isn't published yet, or was cut otherwise, as a whole."""
+        public = current_publication(self.spark, self.public_root).layers
+        size = number_of_buckets(parts)
+        partly = self.layer in public and number_of_buckets(public[self.layer]) == size
+        layers = {self.layer: self._public(self.table(self.state.read(parts, touched if partly else None)))}
+        if self.other_name not in public:
+            layers[self.other_name] = self.other_layer
+        return publish(self.spark, self.public_root, layers, {self.layer: touched} if partly else None, size)[0]
 
     # Micro-batch ------------------------------------------------------------
     def process(self, batch: DataFrame, epoch_id: int) -> None:
@@ -164,19 +174,20 @@ class FeedSyncStream:
         append_quarantine(staged.where(F.col("reason").isNotNull()), self.work)
         accepted = staged.where(F.col("reason").isNull())
         counts = {r["poll_id"]: r["n"] for r in accepted.groupBy("poll_id").agg(F.count("*").alias("n")).collect()}
-        version, path = self.state.current()
-        new_path = self.state.write(self._merge(spark.read.parquet(path), accepted), version + 1)
-        published, _, _ = publish(spark, self.public_root, self._public(self.table(spark.read.parquet(new_path))))
+        version, parts = self.state.current()
+        touched = touched_buckets(accepted, self.state.key, number_of_buckets(parts))
+        merged = self.state.write(self._merge(self.state.read(parts, touched), accepted), number_of_buckets(parts))
+        parts = changed(parts, merged, touched)
+        published = self._publish(parts, touched)
         if published:
-            self.state.commit(version + 1, new_path)
+            self.state.commit(version + 1, parts)
         status = "ok" if published else "error: publication refused by the privacy audit"
         log_events(spark, self.log_path, [
             (r["poll_id"], 0, r["run_at"], r["run_at"], self.source,
              int(counts.get(r["poll_id"], 0)) if published else 0, status) for r in new if r["valid"]])
 
     def current_table(self) -> DataFrame:
-        _, path = self.state.current()
-        return self.table(self.spark.read.parquet(path))
+        return self.table(self.state.read(self.state.current()[1]))
 
 
 def run_sync_stream(spark: SparkSession, job: FeedSyncStream, pages: DataFrame, checkpoint: str,

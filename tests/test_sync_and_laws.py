@@ -125,7 +125,7 @@ def test_outage_stream_with_split_late_pages_and_a_restart(spark, tmp_path):
     accepted = normalize.accepted_outages(normalize.outage_feed_triage(feeds.feature_rows(pages, feeds.GEOJSON)),
                                           keep_run_at=True)
     one_shot = merge.outage_upsert(distinct_outages(outages), accepted, now_col="run_at")
-    got = merge.outage_state_flat(spark.read.parquet(job.state.current()[1]))
+    got = merge.outage_state_flat(job.state.read(job.state.current()[1]))
     assert rows_of_spark(got) == rows_of_spark(one_shot)
 
 
