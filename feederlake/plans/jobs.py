@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feederlake import schemas
 from feederlake.functions import labels
 from feederlake.operators import analytics as an
-from feederlake.operators import merge, normalize, quality, redact, reliability, sequence, spatial, tiles
+from feederlake.operators import merge, nearest, normalize, quality, redact, reliability, sequence, spatial, tiles
 from feederlake.operators.simplify import simplify_lines as _simplify
 from feederlake.plans import sync
 from feederlake.session import ensure_utc, run_dir
@@ -90,6 +90,11 @@ def feeder_outage_counts(spark, root):
     return an.feeder_outage_counts(_t(spark, root, "outages"), _t(spark, root, "feeders"))
 
 
+def orphan_outage_feeders(spark, root):
+    """The nearest feeder for outages that reports by feeder would lose."""
+    return nearest.orphan_outage_feeders(_t(spark, root, "outages"), _t(spark, root, "feeders"))
+
+
 def storm_hot_feeders(spark, root):
     return an.storm_hot_feeders(_t(spark, root, "outages"))
 
