@@ -99,8 +99,8 @@ def describe_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             sizes = np.bincount(text[keep], minlength=len(n))
             keys = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)),
                                             pa.array(shingle[order][keep].view(np.int64)))
-            points = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends.astype(np.int32)),
-                                                                 pa.py_buffer(np.minimum(counts, 255).astype(np.uint8))])
+            points = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer((2 * ends).astype(np.int32)),
+                                                                 pa.py_buffer(np.minimum(counts, 65535).astype(np.uint16))])
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(n), *map(pa.array, names), keys,
                  points],
@@ -181,9 +181,9 @@ class Points:
 
     def __init__(self, column: pa.ChunkedArray):
         raw = column.to_pylist()
-        self.groups = np.array([len(x) for x in raw])
+        self.groups = np.array([len(x) // 2 for x in raw])
         self.first = np.cumsum(self.groups) - self.groups
-        self.counts = np.frombuffer(b"".join(raw), np.uint8)
+        self.counts = np.frombuffer(b"".join(raw), np.uint16)
 
     def at(self, rows: np.ndarray, groups: int) -> np.ndarray:
         """The points of some rows with so many groups."""

@@ -46,8 +46,16 @@ def weight_of(node: tuple, weights: Mapping[tuple, float]) -> float:
 
 
 def leaf_budgets(tokens: Mapping[tuple, int], weights: Mapping[tuple, float], budget: float,
-                 max_epochs: int) -> dict[tuple, float]:
-    """Token budget of every leaf; `tokens` and `weights` are keyed by paths such as ("web", "en", "src1")."""
+                 max_epochs: int, preferences: Mapping[tuple, float] | None = None) -> dict[tuple, float]:
+    """Token budget of every leaf; `tokens` and `weights` are keyed by paths such as ("web", "en", "src1").
+
+    A node with a preference weighs so many times its own number of tokens, whatever that is.
+    """
+    sizes: dict[tuple, int] = defaultdict(int)
+    for leaf, n in tokens.items():
+        for k in range(len(leaf)):
+            sizes[leaf[:k + 1]] += n
+    weights = {**weights, **{node: factor * sizes[node] for node, factor in (preferences or {}).items()}}
     rooms: dict[tuple, float] = defaultdict(float)
     children: dict[tuple, set] = defaultdict(set)
     for leaf, n in tokens.items():
@@ -64,7 +72,7 @@ def leaf_budgets(tokens: Mapping[tuple, int], weights: Mapping[tuple, float], bu
 
 
 def mix_sources(docs: DataFrame, domain: Column, weights: Mapping[tuple, float], budget_share: float,
-                max_epochs: int = 4, seed: int = 0) -> DataFrame:
+                max_epochs: int = 4, seed: int = 0, preferences: Mapping[tuple, float] | None = None) -> DataFrame:
     """One row per document: doc_id, its leaf, n_tokens and `copies`, how often it enters the mix.
 
     `budget_share` is the size of the mix as a share of all tokens (white-space words).
@@ -80,7 +88,7 @@ def mix_sources(docs: DataFrame, domain: Column, weights: Mapping[tuple, float],
     leaf = list(LEVELS)
     # One row per leaf of the weight tree comes to the driver, never more than there are sources.
     tokens = {tuple(r[k] for k in leaf): r["n"] for r in sized.groupBy(leaf).agg(F.sum("n_tokens").alias("n")).collect()}
-    budgets = leaf_budgets(tokens, weights, budget_share * sum(tokens.values()), max_epochs)
+    budgets = leaf_budgets(tokens, weights, budget_share * sum(tokens.values()), max_epochs, preferences)
     plan = spark.createDataFrame(
         [(*k, int(budgets[k] // n) if n else 0, float(budgets[k] % n) if n else 0.0) for k, n in tokens.items()],
         "domain string, language string, source string, epochs int, rest double")
@@ -104,10 +112,11 @@ def mix_sources(docs: DataFrame, domain: Column, weights: Mapping[tuple, float],
         "doc_id", *leaf, "n_tokens", (F.col("epochs") + F.col("taken").cast("int")).alias("copies"))
 
 
-#: Sources by domain, and the targets of the production mix: curated text above its share, English at half of the
-#: named languages. Texts without a language, and those in each other language, get a tenth of English.
+#: Sources by domain, and the targets of the production mix: a token of curated text counts twice, English is at half of
+#: the named languages. Texts without a language, and those in each other language, get a tenth of English.
 CRAWL_SOURCES = ("src0",)
-WEIGHTS = {("crawl",): 0.4, ("curated",): 0.6} | {
+PREFERENCES = {("crawl",): 1.0, ("curated",): 2.0}
+WEIGHTS = {
     (domain, language): weight for domain in ("crawl", "curated")
     for language, weight in {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, "unknown": 0.05, None: 0.05}.items()}
 
@@ -117,7 +126,7 @@ def domain_of(source: Column) -> Column:
 
 
 def mix_documents(docs: DataFrame, budget_share: float = 0.8, max_epochs: int = 4) -> DataFrame:
-    return mix_sources(docs, domain_of(F.col("source")), WEIGHTS, budget_share, max_epochs)
+    return mix_sources(docs, domain_of(F.col("source")), WEIGHTS, budget_share, max_epochs, preferences=PREFERENCES)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

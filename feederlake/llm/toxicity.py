@@ -2,12 +2,12 @@
 
 Two words are alike as far as they share subsequences of four characters, also with characters between
 them; each character between counts half. A linear support vector machine works on the similarities to
-landmark words (Nystroem features). Because only sentences' documents are labelled, each toxic sentence
-stands for its most suspicious word. The fitted function is linear in the subsequences, so it is folded into
+landmark words (Nystroem features). It learns from labelled sentences: those of toxic texts, each by its most
+suspicious word, against the words of clean ones. The fitted function is linear in the subsequences, so it is folded into
 one weight per subsequence, and a task scores a text with a few table look-ups per character.
 
 Defined results: texts that are missing or without words get the score of a text without suspicious words;
-without labels of both kinds every score is 0; repeated rows give repeated results.
+without labels of both kinds every score is 0; a very long word is scored like any other, by its own length; repeated rows give repeated results.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ CLEAN_WORDS = 8_000
 #: The clean words that look most toxic join the fit this many times.
 ROUNDS = 3
 THRESHOLD = 0.7
+#: Log odds from which a word may make a sentence toxic.
+SUSPICIOUS = 2.0
 #: Small enough for the letters of a block to stay in a core's cache.
 BLOCK_BYTES = 1 << 18
 GAP = 0.5
@@ -51,9 +53,12 @@ def letter_classes() -> np.ndarray:
 
 
 LETTER_OF = letter_classes()
-#: Length of a word's feature vector by its size with both end marks, as if no subsequence came twice.
-NORMS = np.sqrt([max(1e-9, sum(max(0, n - c) * GAP ** (2 * (c - 3)) for _, _, c in PLACES)) for n in range(4096)])
-NORMS[:4] = np.inf
+
+
+def norms(sizes: np.ndarray) -> np.ndarray:
+    """Length of words' feature vectors by their size with both end marks, as if no subsequence came twice."""
+    square = sum(np.maximum(0, sizes - c) * GAP ** (2 * (c - 3)) for _, _, c in PLACES)
+    return np.where(square > 0, np.sqrt(square), np.inf)
 
 
 def marked_words(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,7 +95,7 @@ def word_scores(data: np.ndarray, begin: np.ndarray, end: np.ndarray, weights: n
     for c, code in subsequences(letters):
         by_last[c] += weights.take(code)
     total = sum(part * ((room > c) * np.float32(GAP ** (c - 3))) for c, part in by_last.items())
-    return np.add.reduceat(total, first) / NORMS[np.minimum(sizes, len(NORMS) - 1)] + bias
+    return np.add.reduceat(total, first) / norms(sizes) + bias
 
 
 def packed(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,7 +112,7 @@ def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     parts = [(owner[room > c], code[room > c], np.full(int((room > c).sum()), GAP ** (c - 3)))
              for c, code in subsequences(letters)]
     row, code, value = (np.concatenate(x) for x in zip(*parts, strict=True))
-    return row, code, value / NORMS[np.minimum(sizes, len(NORMS) - 1)][row]
+    return row, code, value / norms(sizes)[row]
 
 
 def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
@@ -141,10 +146,13 @@ def fit_margin(x: np.ndarray, y: np.ndarray, steps: int = 400, penalty: float =
 def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 30, penalty: float = 1e-3) -> np.ndarray:
     x = np.hstack([x, np.ones((len(x), 1))])
     w = np.zeros(x.shape[1])
+    # The rarer class weighs more, though not so much that it counts as common.
+    share = 1 / np.sqrt(np.where(y > 0, (y > 0).sum(), (y == 0).sum()))
+    share /= share.sum()
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + penalty * len(y) * np.eye(len(w))
-        w -= np.linalg.solve(hessian, x.T @ (p - y) + penalty * len(y) * w)
+        hessian = (x * (share * p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w))
+        w -= np.linalg.solve(hessian, x.T @ (share * (p - y)) + penalty * w)
     return w
 
 
@@ -166,25 +174,33 @@ def text_features(data: np.ndarray, starts: np.ndarray, model: dict) -> np.ndarr
     return out
 
 
+def sentences_of(text: str) -> list[list[str]]:
+    """The longer words of every sentence."""
+    return [found for part in re.split(r"[.!?]\s|\n", text.lower()) if (found := re.findall(r"\S{3,}", part))]
+
+
+def suspicion(toxic: int, clean: int, n_toxic: int, n_clean: int) -> float:
+    """How much more often a word is in toxic texts than in clean ones, as log odds; at least so much, given the few texts."""
+    return float(np.log((toxic - toxic ** 0.5 + 0.1) / n_toxic) - np.log((clean + clean ** 0.5 + 0.5) / n_clean))
+
+
 def learn_toxicity(sample: list[tuple[str, int]]) -> dict | None:
-    """Fits the model on labelled texts; None without texts of both kinds."""
-    toxic = [t for t, label in sample if label == 1]
-    clean = [t for t, label in sample if label == 0]
+    """Fits the model on labelled texts; None without texts of both kinds.
+
+    The sentences of toxic texts are the toxic examples, as far as they have a suspicious word. The most suspicious
+    one stands for the sentence.
+    """
+    toxic = [sentences_of(t) for t, label in sample if label == 1]
+    clean = [sentences_of(t) for t, label in sample if label == 0]
     if not toxic or not clean:
         return None
-    words = lambda text: set(re.findall(r"\S{3,}", text.lower()))
-    in_toxic, in_clean = (Counter(w for t in texts for w in words(t)) for texts in (toxic, clean))
-    odds = {w: np.log((n + 0.1) / len(toxic)) - np.log((in_clean[w] + 0.5) / len(clean)) for w, n in in_toxic.items()
-            if n >= min(3, len(toxic))}
-    suspicious = sorted((w for w in odds if odds[w] > 1), key=lambda w: (-odds[w], w))[:4 * LANDMARKS]
-    # Each toxic sentence stands for its most suspicious word.
-    chosen = Counter()
-    for text in toxic:
-        for sentence in re.split(r"[.!?]\s|\n", text.lower()):
-            found = [w for w in re.findall(r"\S{3,}", sentence) if w in odds and odds[w] > 1]
-            if found:
-                chosen[max(found, key=lambda w: (odds[w], w))] += 1
-    positive = [w for w, _ in chosen.most_common(4 * LANDMARKS)] or suspicious
+    in_toxic, in_clean = (Counter(w for text in texts for w in {w for words in text for w in words}) for texts in (toxic, clean))
+    least = min(max(3, len(toxic) // 75), len(toxic))
+    suspicious = {w: value for w, n in in_toxic.items() if n >= least
+                  and (value := suspicion(n, in_clean[w], len(toxic), len(clean))) > SUSPICIOUS}
+    chosen = Counter(max(found, key=lambda w: (suspicious[w], w)) for text in toxic for words in text
+                     if (found := [w for w in words if w in suspicious]))
+    positive = [w for w, _ in chosen.most_common(4 * LANDMARKS)]
     negative = [w for w, _ in in_clean.most_common(CLEAN_WORDS) if w not in chosen]
     if not positive or not negative:
         return None

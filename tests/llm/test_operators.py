@@ -149,6 +149,11 @@ def test_exact_copies_and_a_second_batch(spark, docs, texts, empty):
     more = docs.withColumn("doc_id", F.col("doc_id") + 10_000)
     assert digest_index.deduplicate(more, index).where("kept").count() == 0
     assert digest_index.drop_copies(docs, run_dir(spark, "test-index")).count() == len(set(key))
+
+    # A new session finds the folder, but no table, and may ask for another number of buckets.
+    name, buckets = digest_index.open_index(spark, index)
+    spark.sql(f"DROP TABLE {name}")
+    assert digest_index.deduplicate(more, index, buckets // 8).where("kept").count() == 0
     assert digest_index.deduplicate(empty, run_dir(spark, "test-index")).count() == 0
 
 
@@ -220,6 +225,14 @@ def test_mix_keeps_documents_without_a_listed_language(spark):
     assert budgets == pytest.approx(dict(zip(tokens, (500, 50, 50), strict=True)))
 
 
+def test_mix_raises_the_share_of_curated_text(spark):
+    # Made-up documents: the crawl has a quarter of all tokens.
+    rows = [(k, "some words " * 20, "en", "src0" if k % 4 == 0 else "src1", None, 1, "k") for k in range(200)]
+    got = source_mix.mix_documents(spark.createDataFrame(rows, SCHEMA)).groupBy("domain").agg(F.sum(F.col("n_tokens") * F.col("copies")).alias("n")).collect()
+    taken = {r.domain: r.n for r in got}
+    assert taken["curated"] / sum(taken.values()) == pytest.approx(6 / 7, abs=0.01)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts in two invented languages; some hold an invented insult, also with characters put in."""
@@ -278,3 +291,44 @@ def test_pipeline_stages_keep_the_columns(spark, docs, empty):
     for table in (docs, empty):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, table, "").columns == docs.columns
+
+
+def sha(text):
+    return hashlib.sha256(text if isinstance(text, bytes) else text.encode()).hexdigest()
+
+
+@pytest.fixture(scope="module")
+def folder(spark, docs, labelled):
+    """The same texts as stored tables, and some labelled ones."""
+    root = run_dir(spark, "test-tables")
+    known = labelled.select((F.col("doc_id") + 10_000).alias("doc_id"), "text", "lang", F.lit("src1").alias("source"), F.length("text").cast("long").alias("n_chars"))
+    docs.select(known.columns).unionByName(known).write.parquet(f"{root}/documents.parquet")
+    labelled.select((F.col("doc_id") + 10_000).alias("doc_id"), (F.col("grade") > 0).cast("int").alias("quality"), "toxic").write.parquet(f"{root}/labels.parquet")
+    return root
+
+
+def test_jobs_over_stored_tables(spark, folder):
+    """Every job returns a row per document, with digests of what its operator gives and the held-out third marked."""
+    table = {r.doc_id: r for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    rows = lambda job: {r.doc_id: r for r in job(spark, folder).collect()}
+    got = {job: rows(job) for job in (phrase_dedup.unrepeated_phrases, byte_dedup.unrepeated_bytes, byte_bpe.tokenized_documents,
+                                      digest_index.exact_copies, shingle_join.near_duplicate_documents, quality_rules.quality_report,
+                                      toxicity.document_toxicity, language_id.document_languages, quality_grades.document_grades,
+                                      source_mix.source_mixture)}
+    assert all(set(found) == set(table) for found in got.values())
+    ids = sorted(table)
+    for job, words, window, kept in ((phrase_dedup.unrepeated_phrases, [words_of(table[k].text) for k in ids], 35, " ".join),
+                                     (byte_dedup.unrepeated_bytes, [(table[k].text or "").encode() for k in ids], 400, bytes)):
+        for k, units, gone in zip(ids, words, repeated(words, window), strict=True):
+            assert got[job][k].kept_sha256 == sha(kept(w for w, g in zip(units, gone, strict=True) if not g))
+    for k, r in table.items():
+        assert got[byte_bpe.tokenized_documents][k].decoded_sha256 == sha(r.text or "")
+        assert got[digest_index.exact_copies][k].text_sha256 == sha((r.text or "").translate(LOWER))
+        for job in (toxicity.document_toxicity, language_id.document_languages, quality_grades.document_grades):
+            assert got[job][k].held_out == held_out(k)
+
+
+def test_pipeline_over_stored_tables(spark, folder):
+    import corpus_pipeline
+    out = corpus_pipeline.run(spark, folder).collect()
+    assert out and all(r.n_tokens == len(r.ids) > 0 and r.text for r in out) and len({r.doc_id for r in out}) == len(out)
