@@ -18,6 +18,7 @@ from feederlake.functions import labels
 from feederlake.operators import analytics as an
 from feederlake.operators import merge, nearest, normalize, quality, redact, reliability, sequence, spatial, tiles
 from feederlake.operators.simplify import simplify_lines as _simplify
+from feederlake.operators.tile_content import tile_content as _tile_content
 from feederlake.plans import sync
 from feederlake.session import ensure_utc, run_dir
 from feederlake.sinks import geojson, reports
@@ -449,15 +450,20 @@ def tile_outage_counts(spark, root):
     return tiles.tile_counts(redact.outages_public(_t(spark, root, "outages")))
 
 
-def tile_build(spark, root):
-    """Publish both layers, then tile them; the pyramid is written partitioned by layer and z."""
-    out = run_dir(spark, "tiles")
+def _published_layers(spark, root, out: str) -> tuple[DataFrame, DataFrame]:
+    """Publishes both layers below `out` and reads them back; tiles show nothing that isn't published."""
     published, version, _ = publish(spark, f"{out}/public", {
         "outages_public": redact.outages_public(_t(spark, root, "outages")),
         "feeders_public": redact.feeders_public(_t(spark, root, "feeders"))})
     if not published:
         raise RuntimeError("public layers failed the privacy audit; no tiles built")
-    op, fp = (read_layer_version(spark, version, layer) for layer in ("outages_public", "feeders_public"))
+    return read_layer_version(spark, version, "outages_public"), read_layer_version(spark, version, "feeders_public")
+
+
+def tile_build(spark, root):
+    """Publish both layers, then tile them; the pyramid is written partitioned by layer and z."""
+    out = run_dir(spark, "tiles")
+    op, fp = _published_layers(spark, root, out)
     pts = tiles.point_tiles(op, "outage_id").select(
         F.lit("outages_public").alias("layer"), "z", "x", "y", F.col("outage_id").alias("feature_id"))
     lines = tiles.line_tiles(fp, "feeder_id").select(
@@ -466,6 +472,14 @@ def tile_build(spark, root):
     return spark.read.parquet(f"{out}/pyramid").select("layer", F.col("z").cast("int"), "x", "y", "feature_id")
 
 
+def tile_content(spark, root):
+    """Publish both layers, then write what each tile shows of them, partitioned by layer and z."""
+    out = run_dir(spark, "tile-content")
+    content = _tile_content(*_published_layers(spark, root, out))
+    content.write.partitionBy("layer", "z").parquet(f"{out}/tiles")
+    return spark.read.schema(content.schema).parquet(f"{out}/tiles")
+
+
 def outage_map_features(spark, root):
     pub = redact.outages_public(_t(spark, root, "outages"))
     band = F.col("customers_band")
