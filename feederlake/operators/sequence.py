@@ -19,6 +19,10 @@ from feederlake.session import run_dir
 from feederlake.sources.layers import distinct_service_points, flatten_point, latest_feeders
 
 
+#: Random draws are counted by so many of their high bits.
+SLOT_BITS = 14
+
+
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
     """`df` with a gapless 1-based row number in the total order `order`.
 
@@ -56,17 +60,27 @@ def sample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """Exactly min(n, distinct keys) rows without replacement, repeatable for a seed.
 
     Each key gets a 64-bit hash of (seed, key) as its random draw; the n lowest
-    are kept. The top-n runs as a per-partition top-n followed by one merge,
-    so no task holds more than n rows.
+    are kept. A histogram of the draws tells below which value enough rows lie,
+    so that only these are fetched; the rest of the table is never shuffled. As
+    copies of a row share its draw, the cut moves up until enough keys are below it.
     """
     draw = F.xxhash64(F.lit(seed), F.col(key))
-    return (df.dropDuplicates([key]).withColumn("_draw", draw)
-            .orderBy("_draw", key).limit(n).drop("_draw"))
+    slot = F.shiftright(draw, 64 - SLOT_BITS)  # from the lowest draws, which are negative, to the highest
+    rows = {r["slot"]: r["n"] for r in df.groupBy(slot.alias("slot")).agg(F.count("*").alias("n")).collect()}
+    cut, below, wanted = -(1 << (SLOT_BITS - 1)), 0, n
+    while True:
+        while below < wanted and cut < 1 << (SLOT_BITS - 1):
+            below += rows.get(cut, 0)
+            cut += 1
+        drawn = df.where(slot < cut)
+        if cut == 1 << (SLOT_BITS - 1) or drawn.select(key).distinct().count() >= n:
+            break
+        wanted = 2 * max(below, 1)
+    return drawn.dropDuplicates([key]).withColumn("_draw", draw).orderBy("_draw", key).limit(n).drop("_draw")
 
 
 def sample_service_points(service_points: DataFrame, n: int = 1000, seed: int = 7) -> DataFrame:
-    sp = distinct_service_points(service_points)
-    return flatten_point(sample_rows(sp, "service_point_id", n, seed))
+    return flatten_point(sample_rows(service_points, "service_point_id", n, seed))
 
 
 def child_fanout(parents: DataFrame, key: str, n: int, child_key: str, suffix: str,

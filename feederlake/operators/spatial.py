@@ -15,6 +15,10 @@ from feederlake.functions.geometry import (
 from feederlake.sources.layers import distinct_outages, latest_feeders
 
 
+#: Far above the rounding of a snapped coordinate and far below the grid.
+EDGE = 1e-9
+
+
 def make_points(df: DataFrame, lon: str, lat: str, keep: list[str]) -> DataFrame:
     """A coordinate table as a typed point layer; a NULL coordinate gives a NULL point."""
     geom = F.when(F.col(lon).isNotNull() & F.col(lat).isNotNull(), point(F.col(lon), F.col(lat)))
@@ -82,10 +86,11 @@ def bbox_filter(outages_pub: DataFrame, feeders_pub: DataFrame,
     """Public features whose envelope meets a viewport, edges included.
 
     Point filters are plain comparisons on `geom.x` / `geom.y`, which reach the
-    Parquet scan as pushed filters when the layer is read from storage.
+    Parquet scan as pushed filters when the layer is read from storage. A snapped
+    coordinate is a rounded product, which may lie just outside the edge it belongs to.
     """
     g = F.col("geom")
-    pts = (outages_pub.where(g["x"].between(xmin, xmax) & g["y"].between(ymin, ymax))
+    pts = (outages_pub.where(g["x"].between(xmin - EDGE, xmax + EDGE) & g["y"].between(ymin - EDGE, ymax + EDGE))
            .select(F.lit("outages_public").alias("layer"), F.col("outage_id").alias("feature_id")))
     lx0, ly0, lx1, ly1 = line_bounds(g)
     lines = (feeders_pub.where((lx0 <= xmax) & (lx1 >= xmin) & (ly0 <= ymax) & (ly1 >= ymin))
@@ -121,8 +126,8 @@ FROM service_points
 BBOX_FILTER_SQL = f"""
 SELECT 'outages_public' AS layer, outage_id AS feature_id FROM (SELECT DISTINCT * FROM outages) o
 WHERE status = 'active'
-  AND round_even(geom.x / 2e-3, 0) * 2e-3 BETWEEN -86.60 AND -86.40
-  AND round_even(geom.y / 2e-3, 0) * 2e-3 BETWEEN 39.70 AND 39.85
+  AND round_even(geom.x / 2e-3, 0) * 2e-3 BETWEEN -86.60 - 1e-9 AND -86.40 + 1e-9
+  AND round_even(geom.y / 2e-3, 0) * 2e-3 BETWEEN 39.70 - 1e-9 AND 39.85 + 1e-9
 UNION ALL
 SELECT 'feeders_public', feeder_id FROM {_LATEST_FEEDERS_SQL} f
 WHERE list_min(list_transform(geom, lambda p: p.x)) <= -86.40 AND list_max(list_transform(geom, lambda p: p.x)) >= -86.60

@@ -43,9 +43,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ('not_json', 'error_body' or NULL) and n_features (size of the features
     array, 0 when absent).
     """
-    # The parser stops after the first value, so text after the body is only noticed inside a larger value.
-    framed = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"end":1}')))
-    v = F.when(F.try_variant_get(framed, "$.end", "int") == 1, F.try_variant_get(framed, "$.body", "variant"))
+    # The parser stops after the first value, so text after the body is only noticed inside a list: if the body is
+    # one value, the list has just that and the number.
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",1]")))
+    alone = F.try_variant_get(framed, "$[1]", "int").eqNullSafe(F.lit(1)) & F.try_variant_get(framed, "$[2]", "variant").isNull()
+    v = F.when(alone, F.try_variant_get(framed, "$[0]", "variant"))
     parsed = pages.select("poll_id", "page_offset", "fetched_at",
                           F.when(_is_object_text(F.col("body")), v).alias("v"))
     features = F.try_variant_get(F.col("v"), "$.features", "array<variant>")

@@ -1,17 +1,21 @@
 """Results that must hold on large tables, on tables stored as folders, and for odd pages."""
 
 import os
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from feederlake import schemas
+from feederlake.functions.geometry import line_bounds
 from feederlake.operators.analytics import _rounded_quotient
 from feederlake.operators.sequence import global_row_number
 from feederlake.operators.simplify import simplify_indices
 from feederlake.plans import jobs
 from feederlake.session import ensure_utc, run_dir
+from feederlake.sinks import spatial_layout
 from feederlake.sources import feeds
+from feederlake.sources.layers import latest_feeders, read_layer
 
 
 def test_every_number_comes_once_in_a_large_table(spark):
@@ -50,3 +54,37 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001):
     for job in (jobs.sync_health_stream, jobs.outage_sync_stream):
         one, many = (sorted(map(str, job(spark, folder).collect())) for folder in (sf0001, root))
         assert one == many and one
+
+
+def test_a_long_line_is_simplified_in_seconds():
+    x = np.arange(100_000) / 1000
+    y = np.where(np.arange(len(x)) % 2, 0.001, -0.001) + np.sin(x)
+    start = time.time()
+    kept = simplify_indices(x, y, 1e-5)
+    assert len(kept) > 90_000 and time.time() - start < 60
+
+
+def test_a_small_viewport_reads_few_files(spark, sf001):
+    folder = run_dir(spark, "test-viewport")
+    spot = read_layer(spark, sf001, "substations").orderBy("substation_id").first().geom
+    box = (spot.x - 0.02, spot.y - 0.02, spot.x + 0.02, spot.y + 0.02)
+    layers = {"feeders": latest_feeders(read_layer(spark, sf001, "feeders")), "service_points": read_layer(spark, sf001, "service_points")}
+    for name, layer in layers.items():
+        spatial_layout.write_spatial(layer, f"{folder}/{name}", 40)
+        key = layer.columns[0]
+        got = spatial_layout.read_viewport(spark, f"{folder}/{name}", *box)
+        assert got.columns == layer.columns and "PushedFilters: [IsNotNull(xmin)" in got._jdf.queryExecution().toString()
+        x0, y0, x1, y1 = line_bounds(F.col("geom")) if name == "feeders" else [F.col("geom")[c] for c in "xyxy"]
+        want = layer.where((x0 <= box[2]) & (x1 >= box[0]) & (y0 <= box[3]) & (y1 >= box[1]))
+        assert sorted(r[0] for r in got.select(key).collect()) == sorted(r[0] for r in want.select(key).collect()) != []
+        files = spark.read.parquet(f"{folder}/{name}").groupBy("_metadata.file_path").agg(*[F.min(c).alias(c) for c in ("xmin", "ymin")], *[F.max(c).alias(c) for c in ("xmax", "ymax")])
+        read = files.where((F.col("xmin") <= box[2]) & (F.col("xmax") >= box[0]) & (F.col("ymin") <= box[3]) & (F.col("ymax") >= box[1])).count()
+        assert read <= 0.4 * files.count()
+
+
+def test_only_one_json_value_is_a_page(spark):
+    # Made-up bodies: whole ones, and some that go on after a value or break off.
+    bodies = {'{"features":[]}': None, ' {"features":[]} ': None, '{"features":[]},"x":1': "not_json", '{"features":[]},{"features":[]}': "not_json",
+              '{"features":[]} x': "not_json", '{"features":[': "not_json", '{"features":[]}]': "not_json", "[1]": "not_json", '{"error":{}}': "error_body"}
+    pages = spark.createDataFrame([(k, 0, None, body) for k, body in enumerate(bodies)], schemas.FEED_PAGES)
+    assert [r.problem for r in feeds.parse_pages(pages).orderBy("poll_id").collect()] == list(bodies.values())
