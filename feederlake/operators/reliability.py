@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from feederlake.operators.normalize import OUTAGE_FEED_NORMALIZE_SQL
 from feederlake.schemas import AS_OF
 
 MONTH = (dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc), AS_OF)
@@ -148,6 +149,28 @@ def vanished_outages(stored: DataFrame, listed: DataFrame, complete_polls: DataF
             .select("outage_id", "last_poll_id", "last_seen_at", unseen.alias("hours_unseen")))
 
 
+def restoration_estimate_accuracy(feed: DataFrame, interruptions: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """How wrong the published restoration times were, by whole hours left until the power was back.
+
+    `feed` has the accepted outage rows of all valid polls with their run_at. Power is back when an outage's last
+    interruption ends; outages of which one interruption still lasts are left out. Errors are in minutes, and
+    positive where the power came back later than announced.
+    """
+    ends = F.unix_micros("restored_at")
+    back = (interruptions.where("outage_id is not null and (restored_at is null or restored_at >= interrupted_at)").groupBy("outage_id")
+            .agg(F.max(ends).alias("back"), F.bool_and(F.coalesce(ends <= _instant(as_of), F.lit(False))).alias("over"))
+            .where("over").select("outage_id", "back"))
+    told = (feed.groupBy("poll_id", "outage_id").agg(F.max_by(F.struct("status", "est_restoration", "run_at"), "seq").alias("r"))
+            .where("r.status = 'active'").select("outage_id", F.unix_micros("r.run_at").alias("now"), F.unix_micros("r.est_restoration").alias("est")))
+    error = F.col("back") - F.col("est")
+    return (told.join(back, "outage_id").where("now < back")
+            .groupBy(F.floor((F.col("back") - F.col("now")) / F.lit(_HOUR_US)).cast("long").alias("hours_left"))
+            .agg(F.count("est").alias("n_estimates"), F.count_if(F.col("est").isNull()).alias("n_missing"), F.count_if(error > 0).alias("n_late"),
+                 F.sum(error).alias("sum"), F.sum(F.abs(error)).alias("abs"))
+            .select("hours_left", "n_estimates", "n_missing", "n_late",
+                    *[(F.col(c) / F.nullif("n_estimates", F.lit(0)) / F.lit(_MINUTE_US)).alias(name) for c, name in (("sum", "mean_error"), ("abs", "mean_abs_error"))]))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -184,3 +207,16 @@ SELECT hour, count(DISTINCT outage_id) FILTER (restored_at IS NULL OR restored_a
          AS customers_restored
 FROM h LEFT JOIN i ON interrupted_at <= hour GROUP BY hour
 """
+
+# Built on the normalized outage feed of `normalize`.
+RESTORATION_ESTIMATE_ACCURACY_SQL = f"""
+WITH b AS (SELECT outage_id, max(epoch_us(restored_at)) AS back FROM (SELECT DISTINCT * FROM interruptions) i
+           WHERE restored_at IS NULL OR restored_at >= interrupted_at GROUP BY outage_id
+           HAVING bool_and(restored_at IS NOT NULL AND restored_at <= {_PERIOD_SQL[1]})),
+n AS (SELECT * FROM ({OUTAGE_FEED_NORMALIZE_SQL}) f QUALIFY row_number() OVER (PARTITION BY poll_id, outage_id ORDER BY seq DESC) = 1),
+p AS (SELECT poll_id, min(epoch_us(fetched_at)) AS now FROM outage_pages GROUP BY poll_id)
+SELECT floor((back - now) / 3600000000)::BIGINT AS hours_left, count(est_restoration) AS n_estimates, coalesce(count_if(est_restoration IS NULL), 0)::BIGINT AS n_missing,
+       coalesce(count_if(epoch_us(est_restoration) < back), 0)::BIGINT AS n_late, avg(back - epoch_us(est_restoration)) / 60000000 AS mean_error,
+       avg(abs(back - epoch_us(est_restoration))) / 60000000 AS mean_abs_error
+FROM n JOIN p USING (poll_id) JOIN b USING (outage_id) WHERE status = 'active' AND now < back GROUP BY hours_left
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feederlake import schemas
 from feederlake.functions import labels
 from feederlake.operators import analytics as an
-from feederlake.operators import merge, nearest, normalize, quality, redact, reliability, sequence, spatial, tiles
+from feederlake.operators import audits, merge, nearest, normalize, quality, redact, reliability, sequence, spatial, tiles
 from feederlake.operators.simplify import simplify_lines as _simplify
 from feederlake.operators.tile_content import tile_content as _tile_content
 from feederlake.plans import sync
@@ -153,6 +153,12 @@ def outage_history(spark, root):
     return reliability.outage_history(normalize.accepted_outages(triaged, keep_run_at=True))
 
 
+def restoration_estimate_accuracy(spark, root):
+    """How wrong the published restoration times were, by hours left until the power was back."""
+    triaged = normalize.outage_feed_triage(_outage_features(spark, root))
+    return reliability.restoration_estimate_accuracy(normalize.accepted_outages(triaged, keep_run_at=True), _t(spark, root, "interruptions"))
+
+
 def vanished_outages(spark, root):
     """Outages still stored as active that the source no longer lists; the parsed feed is written once and read twice."""
     path = f"{run_dir(spark, 'vanished_outages')}/features"
@@ -357,6 +363,12 @@ def public_publish(spark, root):
                                  "layer string, rows long, published boolean")
 
 
+def privacy_exposure(spark, root):
+    """What the public map gives away; the list is internal and is never published."""
+    return audits.privacy_exposure(redact.outages_public(_t(spark, root, "outages")), latest_feeders(_t(spark, root, "feeders")),
+                                   *[_t(spark, root, name) for name in ("service_points", "substations", "devices")])
+
+
 # ---------------------------------------------------------------------------
 # Quality
 
@@ -380,6 +392,11 @@ def sync_health(spark, root):
     return sync.sync_health(_t(spark, root, "sync_log"), AS_OF, 180)
 
 
+def sync_log_audit(spark, root):
+    """The sync log checked against the landed pages."""
+    return audits.sync_log_audit(*[_t(spark, root, name) for name in ("sync_log", "outage_pages", "feeder_pages")])
+
+
 def sync_health_stream(spark, root):
     ensure_utc(spark)
     work = run_dir(spark, "sync_health_stream")

@@ -6,7 +6,7 @@ import pytest
 
 from feederlake.functions import labels
 from feederlake.operators import analytics as an
-from feederlake.operators import merge, normalize, quality, redact, reliability, sequence, spatial, tiles
+from feederlake.operators import audits, merge, normalize, quality, redact, reliability, sequence, spatial, tiles
 from feederlake.plans import jobs, sync
 from feederlake.sinks import reports
 from feederlake.sources import feeds
@@ -59,6 +59,9 @@ CASES = {
     "cause_summary_csv": (jobs.cause_summary_csv, reports.CAUSE_SUMMARY_CSV_SQL),
     "feeder_reliability_indices": (jobs.feeder_reliability_indices, reliability.FEEDER_RELIABILITY_INDICES_SQL),
     "restoration_curve": (jobs.restoration_curve, reliability.RESTORATION_CURVE_SQL),
+    "restoration_estimate_accuracy": (jobs.restoration_estimate_accuracy, reliability.RESTORATION_ESTIMATE_ACCURACY_SQL),
+    "privacy_exposure": (jobs.privacy_exposure, audits.PRIVACY_EXPOSURE_SQL),
+    "sync_log_audit": (jobs.sync_log_audit, audits.SYNC_LOG_AUDIT_SQL),
     "analyst_report": (jobs.analyst_report, an.CAUSE_SUMMARY_SQL),
 }
 
