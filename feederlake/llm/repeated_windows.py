@@ -7,6 +7,9 @@ pieces of one name differ, their texts meet in one task, which compares them win
 too large for a task, as around a passage that very many documents share, each window's fingerprint is counted
 by itself, so that the work is spread over all tasks.
 
+Copies of a piece in one block of texts are known to be repeats at once: only one of them goes on by name. So a
+passage that a third of all documents share is one row per block, not one per document.
+
 A piece is (name, extent, start, n): names of the anchor and of the text under all its windows, the first
 window's place and the number of windows.
 """
@@ -32,6 +35,10 @@ BLOCK_WINDOWS = 1 << 19
 GROUP_UNITS = 1 << 21
 
 
+#: What a block knows of its pieces: single there, the one that goes on for all its copies, or such a copy.
+SINGLE, FIRST, COPY = 0, 1, 2
+
+
 class Fingerprints:
     """64-bit names of any stretches of a sequence of units (bytes, or names of words), each from two look-ups."""
 
@@ -63,22 +70,35 @@ def known_pieces(window: int, group_units: int) -> Callable:
     """
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts, part in whole_groups(batches, "name", 500_000):
-            rows = {c: table.column(c).to_numpy() for c in ("name", "extent", "doc_id", "start", "n")}
-            group = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+            rows = {c: table.column(c).to_numpy() for c in ("name", "extent", "doc_id", "start", "n", "copies")}
+            # Copies that a block has settled are a group of their own.
+            group = 2 * np.repeat(np.arange(len(starts) - 1), np.diff(starts)) + (rows["copies"] == COPY)
             order = np.lexsort((rows["extent"], group))
-            extent, group = rows["extent"][order], group[order]
+            extent, group, copies = rows["extent"][order], group[order], rows["copies"][order]
             fresh = np.append(True, (extent[1:] != extent[:-1]) | (group[1:] != group[:-1]))
             same = np.diff(np.append(np.flatnonzero(fresh), len(fresh)))[np.cumsum(fresh) - 1]
             kinds = np.bincount(group[fresh])[group]
-            role = np.where(same == 1, 0, np.where(fresh & (part | (kinds > 1)), 2, 1))
+            # A piece may be the only one of its extent here and still have copies in its own block.
+            again = np.bincount(np.cumsum(fresh) - 1, copies != SINGLE)[np.cumsum(fresh) - 1] > 0
+            role = np.where((same == 1) & ~again, 0, np.where(fresh & (part | (kinds > 1)) & (copies != COPY), 2, 1))
             units = np.bincount(group, np.where(role == 1, 0, rows["n"][order] + window - 1))[group]
-            keep = part | (np.diff(starts)[group] > 1)
+            keep = part | again | (np.bincount(group)[group] > 1)
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(rows[c][order][keep]) for c in ("name", "doc_id", "start", "n")), pa.array(role[keep]),
                  pa.array((part | (units > group_units))[keep])], ["name", "doc_id", "start", "n", "role", "spread"])
     return known
 
 
+def copies_in_block(name: np.ndarray, extent: np.ndarray) -> np.ndarray:
+    """For each piece of a block SINGLE, FIRST or COPY."""
+    out = np.full(len(name), SINGLE, np.int8)
+    order = np.lexsort((extent, name))
+    same = (name[order][1:] == name[order][:-1]) & (extent[order][1:] == extent[order][:-1])
+    out[order[:-1][same]] = FIRST
+    out[order[1:][same]] = COPY
+    return out
+
+
 def each_window(first: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Piece, step in the piece and place of every window, for pieces of `n` windows that begin at `first`."""
     piece, step = np.repeat(np.arange(len(n)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -131,8 +151,8 @@ def repeated_windows(docs: DataFrame, window: int, unit: type, units_of: Callabl
             text = np.searchsorted(first, start, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(name.view(np.int64)), pa.array(extent.view(np.int64)), rows.column("doc_id").take(pa.array(text)),
-                 pa.array((start - first[text]).astype(np.int32)), pa.array(n.astype(np.int32))],
-                ["name", "extent", "doc_id", "start", "n"])
+                 pa.array((start - first[text]).astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(copies_in_block(name, extent))],
+                ["name", "extent", "doc_id", "start", "n", "copies"])
 
     def pieces_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for rows, data, starts in text_blocks(batches, BLOCK_BYTES):
@@ -161,8 +181,8 @@ def repeated_windows(docs: DataFrame, window: int, unit: type, units_of: Callabl
         return docs.join(pieces.groupBy("doc_id").agg(
             F.collect_list(F.struct("name", "start", "n", "role")).alias("pieces")), "doc_id")
 
-    pieces = docs.mapInArrow(cut, "name long, extent long, doc_id long, start int, n int")
-    (pieces.repartition("name").sortWithinPartitions("name")
+    pieces = docs.mapInArrow(cut, "name long, extent long, doc_id long, start int, n int, copies byte")
+    (pieces.repartition(F.when(F.col("copies") == COPY, F.xxhash64("doc_id", "start")).otherwise(F.col("name"))).sortWithinPartitions("name")
      .mapInArrow(known_pieces(window, GROUP_UNITS), "name long, doc_id long, start int, n int, role long, spread boolean")
      .write.parquet(f"{folder}/pieces"))
     known = docs.sparkSession.read.parquet(f"{folder}/pieces")
