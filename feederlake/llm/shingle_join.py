@@ -9,7 +9,9 @@ pairs form islands of documents, whose texts then meet once for the exact compar
 
 Defined results: texts that are missing or without words have no shingles and are linked with nothing; texts
 with fewer than five words have one shingle, the whole text; rows with the same text are linked; a component
-is named by its smallest id; documents without an id are left out.
+is named by its smallest id; documents without an id are left out. `n_links` counts the other rows that a document
+is similar to itself, copies included, so that a chain can be told from a group in which all are alike; rows that
+share an id also share their links.
 """
 
 from __future__ import annotations
@@ -239,9 +241,10 @@ def overlaps(text: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
 
 
 def exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) that connect the similar documents of an island."""
+    """Links (a, b) that connect the similar documents of an island, and for each of these, as (a, null, n), how many
+    rows the classes similar to it have. Every two documents meet in one task, so these numbers add up."""
     for table, starts, _ in whole_groups(batches, "task"):
-        doc, half = (table.column(c).to_numpy() for c in ("doc_id", "half"))
+        doc, half, copies = (table.column(c).to_numpy() for c in ("doc_id", "half", "copies"))
         left, right = [], []
         for first, last in zip(starts.tolist(), starts[1:].tolist(), strict=False):
             sets, done = [], 0
@@ -256,32 +259,41 @@ def exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             met = (half[a] != half[b]) | (half[a] == 0)
             left.append(a[met])
             right.append(b[met])
-        yield as_links(doc, np.concatenate(left), np.concatenate(right))
+        a, b = np.concatenate(left), np.concatenate(right)
+        links = as_links(doc, a, b)
+        yield links.append_column("n", pa.nulls(links.num_rows, pa.int64()))
+        n = np.bincount(a, copies[b], len(doc)) + np.bincount(b, copies[a], len(doc))
+        some = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(doc[some]), pa.nulls(len(some), pa.int64()), pa.array(n[some].astype(np.int64))],
+                                         ["a", "b", "n"])
 
 
 def in_tasks(members: DataFrame, group: str) -> DataFrame:
     """Adds `task` and `half` to the members of groups, and sorts them by task.
 
-    A small group is one task. A large one is cut into slices: each task holds one slice (half 0) or two
-    (halves 0 and 1, where a member of slice 0 only meets later slices), so every two members meet.
+    A small group is one task. A large one is cut into slices: each task holds one slice (half 0), whose members
+    meet each other, or two (halves -1 and 1), where only members of different halves meet. So every two members
+    meet in exactly one task.
     """
     slices = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / SLICE).cast("int").alias("slices")).where("slices > 1")
     sliced = members.join(slices, group, "left").withColumn("slices", F.coalesce("slices", F.lit(1))).withColumn(
         "slice", F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int"))
     meeting = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     return (meeting.withColumn("task", F.xxhash64(group, F.least("slice", "other"), F.greatest("slice", "other")))
-            .withColumn("half", (F.col("slice") > F.col("other")).cast("int")).drop("slices", "slice", "other")
+            .withColumn("half", F.signum(F.col("slice") - F.col("other")).cast("int")).drop("slices", "slice", "other")
             .repartition("task").sortWithinPartitions("task"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id of every document."""
+    """doc_id, n_shingles, component_id and n_links of every document."""
     spark = docs.sparkSession
     folder = run_dir(spark, "shingles")
     describe_sets(docs, frequent_shingles(docs)).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     name = ["n_shingles", "name_1", "name_2"]
-    classes = sets.where("n_shingles > 0").groupBy(name).agg(F.min("doc_id").alias("class_id"))
+    sets.where("n_shingles > 0").groupBy(name).agg(
+        F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("copies")).write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes")
     first = sets.join(classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
 
     keys = first.select(F.explode("keys").alias("key"), "doc_id", "n_shingles")
@@ -295,11 +307,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = islands.withColumnRenamed("node", "doc_id")
     near = docs.select("doc_id", "text").withColumn("slot", slot).join(
         F.broadcast(members.select(slot.alias("slot")).distinct()), "slot", "left_semi")
-    texts = near.join(members, "doc_id")
-    links = in_tasks(texts, "component").select("task", "half", "doc_id", "text").mapInArrow(exact_links, "a long, b long")
-    linked = connected_components(links).withColumnRenamed("node", "class_id")
+    sizes = classes.groupBy(F.col("class_id").alias("doc_id")).agg(F.max("copies").alias("copies"))
+    texts = near.join(members.join(sizes, "doc_id"), "doc_id")
+    in_tasks(texts, "component").select("task", "half", "doc_id", "copies", "text").mapInArrow(
+        exact_links, "a long, b long, n long").write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    components = connected_components(links.where("b is not null").select("a", "b"))
+    linked = components.withColumnRenamed("node", "class_id").join(
+        links.where("b is null").groupBy(F.col("a").alias("class_id")).agg(F.sum("n").alias("others")), "class_id", "left")
     return (sets.select("doc_id", *name).join(classes, name, "left").join(linked, "class_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"),
+                    (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("others", F.lit(0))).alias("n_links")))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,17 +113,19 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty, monkeypatch):
     for t in texts:
         w = words_of((t or "").translate(LOWER))
         sets.append({tuple(w[k:k + 5]) for k in range(len(w) - 4)} or ({tuple(w)} if w else set()))
-    top = list(range(len(sets)))
+    top, links = list(range(len(sets))), [0] * len(sets)
     for a in range(len(sets)):
         for b in range(a):
             both = len(sets[a] & sets[b])
-            if both and 100 * both >= 75 * len(sets[a] | sets[b]) and top[a] != top[b]:
+            if both and 100 * both >= 75 * len(sets[a] | sets[b]):
+                links[a] += 1
+                links[b] += 1
                 low, high = sorted((top[a], top[b]))
                 top = [low if x == high else x for x in top]
     for size in (shingle_join.SLICE, 1):  # also with every group cut into slices
         monkeypatch.setattr(shingle_join, "SLICE", size)
-        got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.near_duplicates(docs).collect()}
-        assert got == {3 * k: (len(s), 3 * top[k]) for k, s in enumerate(sets)}
+        got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in shingle_join.near_duplicates(docs).collect()}
+        assert got == {3 * k: (len(s), 3 * top[k], links[k]) for k, s in enumerate(sets)}
     assert shingle_join.near_duplicates(empty).count() == 0
 
 
