@@ -40,26 +40,29 @@ def translate_layer(lines: DataFrame, key: str, dx: float, dy: float) -> DataFra
 def points_along_lines(lines: DataFrame, key: str, n: int) -> DataFrame:
     """`n` points per line at fractions k / (n + 1) of its planar length.
 
-    Cumulative segment lengths are computed in Spark; the segment holding the
-    target distance is the first whose cumulative end reaches it, and the
+    One walk along the line per point adds up segment lengths; the segment
+    holding the target distance is the first whose end reaches it, and the
     point is interpolated linearly within it. A zero-length or one-vertex line
     gives its first vertex for every k.
     """
     g = F.col("geom")
     lens = segment_lengths(g)
-    cum = F.transform(lens, lambda _, i: F.aggregate(F.slice(lens, 1, i + 1), F.lit(0.0), lambda a, b: a + b))
     total = F.aggregate(lens, F.lit(0.0), lambda a, b: a + b)
-    base = lines.select(key, g.alias("g"), lens.alias("lens"), cum.alias("cum"), total.alias("total"),
+    base = lines.select(key, g.alias("g"), lens.alias("lens"), total.alias("total"),
                         F.explode(F.sequence(F.lit(1), F.lit(n))).alias("k"))
     target = F.col("total") * F.col("k") / F.lit(n + 1)
-    # 1-based index of the first segment whose cumulative end reaches the target.
-    seg = F.array_position(F.transform(F.col("cum"), lambda c: c >= target), F.lit(True))
-    seg = F.when(seg == 0, F.size(F.col("lens"))).otherwise(seg)
-    start_d = F.when(seg > 1, F.try_element_at(F.col("cum"), (seg - 1).cast("int"))).otherwise(F.lit(0.0))
-    seg_len = F.try_element_at(F.col("lens"), seg.cast("int"))
-    a = F.try_element_at(F.col("g"), seg.cast("int"))
-    b = F.try_element_at(F.col("g"), (seg + 1).cast("int"))
-    t = F.when(seg_len > 0, (target - start_d) / seg_len).otherwise(F.lit(0.0))
+
+    def state(segment, start, end):
+        return F.struct(segment.alias("segment"), start.alias("start"), end.alias("end"))
+
+    # The 1-based segment that the walk stops in, and the distances at which it starts and ends.
+    walk = F.aggregate(F.col("lens"), state(F.lit(0), F.lit(0.0), F.lit(0.0)), lambda at, length: F.when(
+        (at["segment"] > 0) & (at["end"] >= target), at).otherwise(state(at["segment"] + 1, at["end"], at["end"] + length)))
+    base = base.withColumn("at", walk)
+    seg = F.greatest(F.col("at.segment"), F.lit(1))
+    seg_len = F.try_element_at(F.col("lens"), seg)
+    a, b = F.try_element_at(F.col("g"), seg), F.try_element_at(F.col("g"), seg + 1)
+    t = F.when(seg_len > 0, (target - F.col("at.start")) / seg_len).otherwise(F.lit(0.0))
     first = F.try_element_at(F.col("g"), F.lit(1))
     degenerate = (F.size(F.col("g")) < 2) | (F.col("total") <= 0)
     x = F.when(degenerate, first["x"]).otherwise(a["x"] + t * (b["x"] - a["x"]))

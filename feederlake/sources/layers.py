@@ -1,13 +1,21 @@
 """Reading stored layers with their declared schemas.
 
 A layer is read with `spark.read.schema(declared)`, never by inference. The
-file's own schema is compared with the declared one first (a footer read on
-the driver, no data), so a file whose columns drifted fails loudly instead of
-reading as NULLs.
+schemas of its files are compared with the declared one first (footers only,
+no data; those of a layer of several files are read in tasks), so a file whose
+columns drifted fails loudly instead of reading as NULLs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyarrow import fs
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,11 +55,54 @@ def check_schema(found: T.StructType, declared: T.StructType, path: str) -> None
                 f"declared {f.dataType.simpleString()}")
 
 
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The store of a file as Spark names it, and the file's path there."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), unquote(urlsplit(uri).path)
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def files_without(spark: SparkSession, files: list[str], names: list[str]) -> DataFrame:
+    """(path, missing) for each file that lacks one of the named columns."""
+    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for uri in batch.column("path").to_pylist():
+                store, path = open_store(uri)
+                with store.open_input_file(path) as file:
+                    has = set(pq.read_schema(file).names)
+                found += [(uri, name) for name in names if name not in has]
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.string()) for k in (0, 1)], ["path", "missing"])
+
+    tasks = min(len(files), 4 * spark.sparkContext.defaultParallelism)
+    listed = spark.createDataFrame([(f,) for f in files], "path string").repartition(tasks)
+    return listed.mapInArrow(missing, "path string, missing string")
+
+
+def check_files(spark: SparkSession, path: str, declared: T.StructType) -> None:
+    """Fail unless every file at `path` has the declared columns and types.
+
+    Merging the files' schemas finds types that differ, but not a column that only some files have; the names in
+    each footer find that.
+    """
+    files = spark.read.schema(declared).parquet(path).inputFiles()
+    if len(files) < 2:
+        return check_schema(spark.read.parquet(path).schema, declared, path)
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(path).schema
+    except (PySparkException, Py4JJavaError) as error:  # which of them depends on the session
+        raise SchemaMismatch(f"{path}: the schemas of its files can't be merged") from error
+    check_schema(merged, declared, path)
+    lacking = files_without(spark, files, declared.names).first()
+    if lacking:
+        raise SchemaMismatch(f"{lacking.path}: column {lacking.missing} is missing")
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                columns: list[str] | None = None, check: bool = True) -> DataFrame:
     """Read Parquet at `path` with a declared schema, optionally projected."""
     if check:
-        check_schema(spark.read.parquet(path).schema, schema, path)
+        check_files(spark, path, schema)
     df = spark.read.schema(schema).parquet(path)
     if columns is not None:
         df = df.select(*columns)

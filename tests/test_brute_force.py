@@ -4,6 +4,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from feederlake.plans import jobs
 from feederlake.sources.layers import SchemaMismatch, latest_feeders, read_layer
@@ -100,6 +101,20 @@ def test_layer_scan_refuses_a_drifted_file(spark, tmp_path):
         jobs.layer_scan(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("drift", [lambda df: df.drop("cause_category"),
+                                   lambda df: df.withColumn("customers_affected", F.col("customers_affected").cast("string"))])
+@pytest.mark.parametrize("name", ["a", "z"])
+def test_layer_scan_refuses_one_drifted_file_among_many(spark, tmp_path, drift, name):
+    whole = spark.read.parquet(f"{root('sf0.001')}/outages.parquet")
+    folder = tmp_path / "with space" / "outages.parquet"
+    whole.repartition(3).write.parquet(str(folder))
+    assert jobs.layer_scan(spark, str(folder.parent)).count() == whole.count()
+    drift(whole.limit(5)).coalesce(1).write.parquet(str(tmp_path / "one"))
+    next((tmp_path / "one").glob("part-*")).rename(folder / f"{name}.parquet")  # sorts after or before Spark's own names
+    with pytest.raises(SchemaMismatch):
+        jobs.layer_scan(spark, str(folder.parent))
+
+
 def test_eta_quantiles_within_rank_tolerance(spark):
     r = root("sf0.01")
     enriched = jobs.outage_enrich(spark, r).where("eta_minutes IS NOT NULL").collect()
