@@ -88,3 +88,15 @@ def test_only_one_json_value_is_a_page(spark):
               '{"features":[]} x': "not_json", '{"features":[': "not_json", '{"features":[]}]': "not_json", "[1]": "not_json", '{"error":{}}': "error_body"}
     pages = spark.createDataFrame([(k, 0, None, body) for k, body in enumerate(bodies)], schemas.FEED_PAGES)
     assert [r.problem for r in feeds.parse_pages(pages).orderBy("poll_id").collect()] == list(bodies.values())
+
+
+def test_pages_of_one_poll_are_dealt_over_many_tasks(spark):
+    session = spark.newSession()
+    ensure_utc(session)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many polls to tell that they are few
+    # Pages made up for this test.
+    body = '{"features":[{"properties":{"outage_id":"OUT-%d"},"geometry":null}]}'
+    pages = session.createDataFrame([(1, 1000 * k, schemas.AS_OF, body % k) for k in range(40)], schemas.FEED_PAGES)
+    rows = feeds.feature_rows(pages, feeds.GEOJSON).select(F.spark_partition_id().alias("task"), "seq").collect()
+    assert sorted(r.seq for r in rows) == [1000 * k for k in range(40)] and len({r.task for r in rows}) > 1
