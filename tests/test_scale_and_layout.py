@@ -16,6 +16,7 @@ from feederlake.session import ensure_utc, run_dir
 from feederlake.sinks import spatial_layout
 from feederlake.sources import feeds
 from feederlake.sources.layers import latest_feeders, read_layer
+from feederlake.streaming import sync_stream
 
 
 def test_every_number_comes_once_in_a_large_table(spark):
@@ -100,3 +101,17 @@ def test_pages_of_one_poll_are_dealt_over_many_tasks(spark):
     pages = session.createDataFrame([(1, 1000 * k, schemas.AS_OF, body % k) for k in range(40)], schemas.FEED_PAGES)
     rows = feeds.feature_rows(pages, feeds.GEOJSON).select(F.spark_partition_id().alias("task"), "seq").collect()
     assert sorted(r.seq for r in rows) == [1000 * k for k in range(40)] and len({r.task for r in rows}) > 1
+
+
+def test_streamed_pages_of_one_file_are_judged_in_many_tasks(spark):
+    session = spark.newSession()
+    ensure_utc(session)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Pages made up for this test; the last one of the poll has not landed.
+    pages = session.createDataFrame([(1, 1000 * k, schemas.AS_OF, '{"features":[{}]}') for k in range(40)], schemas.FEED_PAGES)
+    work, empty = run_dir(session, "test-stream"), [session.createDataFrame([], schemas.LAYERS[t]) for t in ("outages", "feeders")]
+    job = sync_stream.outage_stream_job(session, work, f"{work}/public", *empty)
+    pages.coalesce(1).write.parquet(f"{work}/pages")
+    job.process(session.read.parquet(f"{work}/pages"), 0)
+    verdicts = session.read.parquet(job.verdict_path).select("page_offset", F.input_file_name().alias("file")).collect()
+    assert len(verdicts) == 40 and len({r.file for r in verdicts}) > 1
