@@ -91,6 +91,11 @@ def test_only_one_json_value_is_a_page(spark):
     assert [r.problem for r in feeds.parse_pages(pages).orderBy("poll_id").collect()] == list(bodies.values())
 
 
+def test_a_page_is_parsed_once_for_its_verdict(spark):
+    verdicts = feeds.parse_pages(spark.createDataFrame([], schemas.FEED_PAGES)).drop("v")
+    assert verdicts._jdf.queryExecution().analyzed().toString().count("parse_json(") == 1
+
+
 def test_pages_of_one_poll_are_dealt_over_many_tasks(spark):
     session = spark.newSession()
     ensure_utc(session)
