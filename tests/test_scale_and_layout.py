@@ -57,6 +57,22 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001):
         assert one == many and one
 
 
+def test_files_that_have_landed_are_merged_together(spark, sf0001):
+    ensure_utc(spark)
+    work = run_dir(spark, "test-stream")
+    outages, feeders, pages = (read_layer(spark, sf0001, name) for name in ("outages", "feeders", "outage_pages"))
+    pages.repartitionByRange(2, "poll_id").write.parquet(f"{work}/pages")  # every file completes polls of its own
+
+    def run(name, **limit):
+        job = sync_stream.outage_stream_job(spark, f"{work}/{name}", f"{work}/{name}/public", outages, feeders)
+        sync_stream.run_sync_stream(spark, job, sync_stream.page_stream(spark, f"{work}/pages", **limit), f"{work}/{name}/checkpoint")
+        return job.state.current()[0], sorted(map(str, job.current_table().collect()))
+
+    together, one_by_one = run("together"), run("one-by-one", files_per_batch=1)
+    assert (together[0], one_by_one[0]) == (1, 2)
+    assert together[1] == one_by_one[1] != []
+
+
 def test_a_long_line_is_simplified_in_seconds():
     x = np.arange(100_000) / 1000
     y = np.where(np.arange(len(x)) % 2, 0.001, -0.001) + np.sin(x)
